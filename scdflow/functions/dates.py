@@ -21,7 +21,7 @@ def _c(c):
 def strict_iso_date(c: str | Column) -> Column:
     """The value as a date when it is a valid date written exactly yyyy-MM-dd, else NULL."""
     c = _c(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def file_date(file_name: str | Column) -> Column:
