@@ -54,8 +54,9 @@ def _null_last(c: str) -> list[Column]:
     return [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
 
 
-def latest_per_key(df: DataFrame, key: str, order_column: str | None, file_column: str | None,
-                   count_name: str | None = None, weight: str | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order_column: str | None,
+                   file_column: str | None, count_name: str | None = None,
+                   weight: str | None = None) -> DataFrame:
     """One row per non-NULL key: greatest ``order_column`` (NULL lowest), then greatest
     ``file_column``, then the least remaining columns in binary order with NULL last.
 
@@ -63,13 +64,14 @@ def latest_per_key(df: DataFrame, key: str, order_column: str | None, file_colum
     then per key the greatest (order, file).  ``count_name`` adds the number of
     rows of the key (``weight`` column summed instead of counting rows).
     """
+    keys = [key] if isinstance(key, str) else list(key)
     head = [c for c in (order_column, file_column) if c]
-    rest = [c for c in df.columns if c not in (key, *head) and c != weight]
+    rest = [c for c in df.columns if c not in (*keys, *head) and c != weight]
     tie = F.struct(*[x for c in rest for x in _null_last(c)])
     n = F.sum(weight) if weight else F.count(F.lit(1))
-    g1 = df.groupBy(key, *head).agg(F.min(tie).alias("_tie"), n.alias("_n"))
-    g2 = g1.groupBy(key).agg(F.max(F.struct(*head, "_tie")).alias("_w"), F.sum("_n").alias("_n"))
-    cols = [F.col(key)] + [F.col(f"_w.{c}").alias(c) for c in head] + \
+    g1 = df.groupBy(*keys, *head).agg(F.min(tie).alias("_tie"), n.alias("_n"))
+    g2 = g1.groupBy(*keys).agg(F.max(F.struct(*head, "_tie")).alias("_w"), F.sum("_n").alias("_n"))
+    cols = [F.col(k) for k in keys] + [F.col(f"_w.{c}").alias(c) for c in head] + \
            [F.col(f"_w._tie.{c}").alias(c) for c in rest]
     if count_name:
         cols.append(F.col("_n").cast("long").alias(count_name))

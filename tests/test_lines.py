@@ -40,7 +40,7 @@ def parse(table):
         ls.sort()
         header = None
         first = [v for v, _ in fields(ls[0][1][:-1] if ls[0][1].endswith("\r") else ls[0][1])]
-        names = [(v[1:-1] if len(v) >= 2 and v[0] == v[-1] == '"' else v).lstrip("﻿").lower()
+        names = [(v[1:-1] if len(v) >= 2 and v[0] == v[-1] == '"' else v).lstrip("\ufeff").lower()
                  for v in first]
         if ls[0][0] == 1 and names and names[0] == "customer_id":
             header = names
