@@ -43,6 +43,9 @@ class Warehouse:
     spark: SparkSession
     root: str
     entity: str = "customer"
+    # called with the stage name after a stage committed, before its audit row
+    # (lets an operator or a test stop a run at that point)
+    after_commit: object = None
 
     def layer(self, name: str) -> Layer:
         return Layer(self.spark, f"{self.root.rstrip('/')}/{name}/{self.entity}")
@@ -106,6 +109,8 @@ def run_stage(wh: Warehouse, job: str, stage: str, commit_layer: Layer, ctx: Run
     except Exception:
         _append_audit(wh, job, ctx.batch_id, {}, "FAILED", start, _now())
         raise
+    if wh.after_commit is not None:
+        wh.after_commit(stage)
     end = _now()
     _append_audit(wh, job, ctx.batch_id, counts, "SUCCESS", start, end)
     if counts.get("rejected"):
@@ -261,7 +266,10 @@ def full_run(wh: Warehouse, initial: DataFrame, incremental: DataFrame, ctx: Run
     Classic rules rebuild the hub from the initial feed on every run.  Safe
     rules load the initial feed only when no hub exists yet.
     """
-    if options.rebuild_hub or not wh.hub.exists():
+    loaded_here = wh.hub.exists() and wh.hub.tagged({"stage": "hub", "batch_id": ctx.batch_id})
+    if options.rebuild_hub or not wh.hub.exists() or loaded_here:
+        # a restart of the run that made the hub re-enters its stages: they are
+        # skipped as committed, and any audit row the stop lost is written
         bronze_stage(wh, initial, spec, ctx.with_date(load_date))
         hub_stage(wh, spec, ctx.with_date(load_date), options)
     merge_stage(wh, incremental, spec, ctx.with_date(merge_date), options)

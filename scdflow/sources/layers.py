@@ -136,6 +136,36 @@ class Layer:
         part = self._write_part(df)
         return self._commit(prev["parts"] + [part], df.schema, base[-1] if base else None)
 
+    def publish_partitioned(self, df: DataFrame, column: str) -> int:
+        """Publish ``df`` stored as one folder per value of ``column`` (not kept as a column)."""
+        base = self.versions()
+        part = self._write_part(df, partition_by=column)
+        leaves = self._leaves(part, column)
+        return self._commit(sorted(leaves.values()), df.drop(column).schema,
+                            base[-1] if base else None, {"partitions": leaves, "partition_column": column})
+
+    def replace_partitions(self, df: DataFrame, column: str, values: list) -> int:
+        """Replace the folders of ``values`` with ``df``'s rows; other folders stay as they are."""
+        base = self.versions()
+        prev = self._manifest(base[-1])
+        part = self._write_part(df, partition_by=column)
+        leaves = {k: v for k, v in prev["partitions"].items() if k not in {str(x) for x in values}}
+        leaves.update(self._leaves(part, column))
+        return self._commit(sorted(leaves.values()), df.drop(column).schema, base[-1],
+                            {"partitions": leaves, "partition_column": column})
+
+    def read_partitions(self, values: list) -> DataFrame:
+        m = self.current_manifest()
+        schema = StructType.fromJson(m["schema"])
+        paths = [f"{self.path}/{m['partitions'][str(v)]}" for v in values if str(v) in m["partitions"]]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _leaves(self, part: str, column: str) -> dict:
+        names = fs.list_names(self.spark, f"{self.path}/{part}")
+        return {n.split("=", 1)[1]: f"{part}/{n}" for n in names if n.startswith(column + "=")}
+
     def replace_slice(self, df: DataFrame, slice_column: str, slice_value: str,
                       reset: bool = False, tag: dict | None = None) -> int:
         """Replace the rows of one slice (one value of ``slice_column``).
