@@ -89,7 +89,8 @@ def _audit_has(wh: Warehouse, job: str, batch_id: str) -> bool:
                                        & (F.col("status") == "SUCCESS")).limit(1).count())
 
 
-def run_stage(wh: Warehouse, job: str, stage: str, commit_layer: Layer, ctx: RunContext, body) -> dict:
+def run_stage(wh: Warehouse, job: str, stage: str, commit_layer: Layer, ctx: RunContext, body,
+              run_key: str | None = None) -> dict:
     """Run ``body(tag)`` once per batch id, with an audit row.
 
     ``body`` publishes the stage's layers, the last one to ``commit_layer``
@@ -97,6 +98,8 @@ def run_stage(wh: Warehouse, job: str, stage: str, commit_layer: Layer, ctx: Run
     exists the stage is not run again; its audit row is written if missing.
     """
     tag = {"stage": stage, "batch_id": ctx.batch_id}
+    if run_key:
+        tag["run_key"] = run_key
     done = commit_layer.tagged(tag) if commit_layer.exists() else None
     if done is not None:
         if not _audit_has(wh, job, ctx.batch_id):
@@ -189,7 +192,7 @@ def _distinct_count(split) -> int:
 
 
 def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContext,
-                options: MergeOptions) -> dict:
+                options: MergeOptions, run_key: str | None = None) -> dict:
     """Merge one feed into the hub.
 
     Classic rules: the raw feed rows are merged as they are.  Safe rules: the
@@ -216,9 +219,9 @@ def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContex
         split = split_safe(wh.bronze.read(), spec)
         split.distinct.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            rejects = _observed(split.rejects, "rejected", obs).withColumn(
-                REJECT_SLICE, F.lit(f"merge/{ctx.batch_id}"))
-            wh.reject.replace_slice(rejects, REJECT_SLICE, f"merge/{ctx.batch_id}")
+            slice_name = f"merge/{run_key or ctx.batch_id}"
+            rejects = _observed(split.rejects, "rejected", obs).withColumn(REJECT_SLICE, F.lit(slice_name))
+            wh.reject.replace_slice(rejects, REJECT_SLICE, slice_name)
             merged = _observed(merge_safe(hub, split.accepted, spec, ctx), "accepted", obs)
             meta = {}
 
@@ -231,7 +234,7 @@ def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContex
         finally:
             split.distinct.unpersist()
         return meta["counts"]
-    return run_stage(wh, f"{spec.name}_scd2", "merge", wh.hub, ctx, body)
+    return run_stage(wh, f"{spec.name}_scd2", "merge", wh.hub, ctx, body, run_key)
 
 
 def mart_stage(wh: Warehouse, spec: EntitySpec, ctx: RunContext) -> dict:
