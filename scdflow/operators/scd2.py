@@ -7,10 +7,10 @@ Two merges:
   differs closes the current row and opens the feed row (so m open rows and k
   differing feed rows give m*k of each), feed keys unknown to the whole hub
   open, and closed rows of earlier merges are dropped.
-* :func:`merge_safe` expects at most one feed row per key.  It full-outer-joins
-  the open rows with the feed once, flags per key whether any open row differs
-  (a window on the join key, so no extra shuffle), and emits closed, kept and
-  opened rows with one ``inline``.  Closed and NULL-key rows bypass the join.
+* :func:`merge_safe` expects at most one feed row per key.  It unions the open
+  rows with the feed rows and decides per key in windows over the key: one
+  hash exchange for the whole merge, no join.  Closed and NULL-key rows
+  bypass the shuffle.
 """
 
 from __future__ import annotations
@@ -109,48 +109,54 @@ def merge_safe(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContex
     ``source_file``; extra feed columns (schema evolution) are carried onto
     opened rows and are NULL on rows taken over from the hub.  A run date
     earlier than the effective date of a row it closes raises an error.
+
+    Plan: the open rows and the feed rows are tagged and unioned, and two
+    window passes over the key (one hash exchange, shared) give every row its
+    key's feed values and whether any open row differs.  Closed and NULL-key
+    hub rows never enter the shuffle.
     """
     key = spec.key
     tracked = tracked or spec.tracked
     extra = [c for c in feed.columns if c not in spec.columns and c != "source_file"]
-    hub_cols = [c for c in hub.columns]
+    hub_cols = list(hub.columns)
+    feed_cols = list(feed.columns)
     out_cols = hub_cols + [c for c in extra if c not in hub_cols]
     is_open = (F.col("is_current") == "Y") & F.col(key).isNotNull()
     rest = hub.filter(~is_open)
-    old = hub.filter(is_open).select(*[F.col(c).alias(f"o_{c}") for c in hub_cols],
-                                     F.lit(True).alias("_o"))
+    nulls_o = [F.lit(None).cast(hub.schema[c].dataType).alias(f"o_{c}") for c in hub_cols]
+    nulls_n = [F.lit(None).cast(feed.schema[c].dataType).alias(f"n_{c}") for c in feed_cols]
+    old = hub.filter(is_open).select(F.col(key).alias("_k"), F.lit(True).alias("_o"),
+                                     *[F.col(c).alias(f"o_{c}") for c in hub_cols], *nulls_n)
     new = feed.filter(F.col(key).isNotNull()).select(
-        *[F.col(c).alias(f"n_{c}") for c in feed.columns], F.lit(True).alias("_n"))
-    j = old.join(new, F.col(f"o_{key}") == F.col(f"n_{key}"), "full_outer")
-    k = F.coalesce(F.col(f"o_{key}"), F.col(f"n_{key}"))
-    differs = _changed([F.col(f"o_{c}") for c in tracked], [F.col(f"n_{c}") for c in tracked], True)
-    w = Window.partitionBy(k).orderBy(F.col("o_effective_date").asc_nulls_last(),
-                                      F.col("o_load_timestamp").asc_nulls_last())
-    both = F.col("_o").isNotNull() & F.col("_n").isNotNull()
-    j = j.withColumns({
-        "_chg": F.max(F.when(both & differs, 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        "_rn": F.row_number().over(w),
-    })
-    closing = F.col("_o").isNotNull() & F.col("_n").isNotNull() & (F.col("_chg") == 1)
+        F.col(key).alias("_k"), F.lit(False).alias("_o"), *nulls_o,
+        *[F.col(c).alias(f"n_{c}") for c in feed_cols])
+    w = Window.partitionBy("_k")
+    u = old.unionByName(new).withColumns({
+        "_nrow": F.max(F.when(~F.col("_o"), F.struct(*[F.col(f"n_{c}").alias(c) for c in tracked]))).over(w),
+        "_has_o": F.max(F.col("_o").cast("int")).over(w)})
+    differs = _changed([F.col(f"o_{c}") for c in tracked], [F.col("_nrow")[c] for c in tracked], True)
+    u = u.withColumn("_chg", F.max(F.when(F.col("_o") & F.col("_nrow").isNotNull() & differs, 1)
+                                   .otherwise(0)).over(w))
+    closing = F.col("_o") & (F.col("_chg") == 1)
     guard = F.when(closing & (F.lit(ctx.run_date) < F.col("o_effective_date")),
                    F.raise_error(F.lit(f"run date {ctx.run_date} precedes an open version"))
                    ).otherwise(F.lit(ctx.run_date))
-    kept = F.struct(*[
-        (F.when(closing, guard).otherwise(F.col("o_expiry_date")) if c == "expiry_date"
-         else F.when(closing, F.lit("N")).otherwise(F.col("o_is_current")) if c == "is_current"
-         else F.col(f"o_{c}")).alias(c)
-        for c in hub_cols], *[F.lit(None).cast(feed.schema[c].dataType).alias(c)
-                               for c in extra if c not in hub_cols])
-    opens = (F.col("_n").isNotNull()
-             & (F.col("_o").isNull() | ((F.col("_chg") == 1) & (F.col("_rn") == 1))))
-    new_vals = {c: F.col(f"n_{c}") for c in spec.columns}
-    opened_map = _opened_values(new_vals, spec, ctx, F.col("n_source_file"))
-    opened = F.struct(*[(opened_map[c] if c in opened_map else F.col(f"n_{c}")).alias(c)
-                        for c in out_cols])
-    rows = F.filter(F.array(F.when(F.col("_o").isNotNull(), kept), F.when(opens, opened)),
-                    lambda s: s.isNotNull())
-    merged = j.select(F.inline(rows))
+    opened = _opened_values({c: F.col(f"n_{c}") for c in spec.columns}, spec, ctx, F.col("n_source_file"))
+
+    def value(c: str) -> Column:
+        if c in hub_cols:
+            kept = F.col(f"o_{c}")
+            if c == "expiry_date":
+                kept = F.when(closing, guard).otherwise(kept)
+            elif c == "is_current":
+                kept = F.when(closing, F.lit("N")).otherwise(kept)
+        else:
+            kept = F.lit(None).cast(feed.schema[c].dataType)
+        fresh = opened[c] if c in opened else F.col(f"n_{c}")
+        return F.when(F.col("_o"), kept).otherwise(fresh).alias(c)
+
+    keep = F.col("_o") | (F.col("_has_o") == 0) | (F.col("_chg") == 1)
+    merged = u.filter(keep).select(*[value(c) for c in out_cols])
     rest = rest.select(*hub_cols, *[F.lit(None).cast(feed.schema[c].dataType).alias(c)
                                     for c in extra if c not in hub_cols])
-    return merged.select(*out_cols).unionByName(rest)
+    return merged.unionByName(rest)
