@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdflow.llm import decontamination, languages, packing, token_counts
+from scdflow.llm import decontamination, languages, packing, quality_rules, token_counts
 from scdflow.sources import load_table
 
 
@@ -36,3 +36,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, from a model trained on three quarters of the labelled ones."""
     return languages.predicted_languages(load_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of every document and whether fixed limits and rules learned from `labels` keep it."""
+    return quality_rules.quality_report(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
