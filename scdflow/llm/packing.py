@@ -13,6 +13,7 @@ frequent source nor a very large table gathers anywhere.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,40 +21,34 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 from tokenizers import Tokenizer
 
-from scdflow.llm.token_counts import ADJACENT_SPACE
-
+from scdflow.llm.token_counts import STRETCHES, byte_symbols
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
                 "window int, step_group long, ids binary")
 
 
-class Encoder(dict):
-    """Ids of texts as little-endian unsigned 32-bit numbers; words that follow a space are kept for reuse."""
-
-    def __init__(self, vocabulary: str, remembered: int = 400_000):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.remembered = remembered
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+class Encoder:
+    """Ids of texts as little-endian unsigned 32-bit numbers, for a byte-level vocabulary in tokenizers' JSON."""
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.whole(" " + word)
-        return ids
+    def __init__(self, vocabulary: str):
+        spec = json.loads(vocabulary)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte_of = {symbol: byte for byte, symbol in byte_symbols().items()}
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("vocabulary", pat_str=STRETCHES.pattern, mergeable_ranks=ranks, special_tokens=special)
+        self.vocabulary = vocabulary
 
     def encode(self, text: str) -> bytes:
-        if ADJACENT_SPACE.search(text) or any(s in text for s in self.special):
-            return self.whole(text)
-        if len(self) > self.remembered:
-            self.clear()
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
+        try:
+            return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:  # its pattern gives up on some hundred thousand white-space characters in a row
+            ids = Tokenizer.from_str(self.vocabulary).encode(text, add_special_tokens=False).ids
+            return np.array(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

@@ -13,4 +13,4 @@ def vocabulary():
 def odd_texts():
     """Texts, made up for these tests, that are absent, empty, very long or oddly spaced."""
     return [None, "", " ", "a", "a  b", " a", "a ", "x\n y \n\n z", "<|endoftext|>a <|endoftext|>", "don't we'll 12 $$",
-            "é" * 400, "a" * 20_000, "日本語 テキスト\r\n\r\n  x", "​ \x85 a\x1c b", "word " * 9_000, "a", "a"]
+            "é" * 400, "a" * 20_000, "日本語 テキスト\r\n\r\n  x", "​ \x85 a\x1c b", "word " * 9_000, " " * 1_000_000 + "x", "a", "a"]
