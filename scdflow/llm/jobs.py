@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdflow.llm import decontamination, languages, packing, quality_rules, token_counts
+from scdflow.llm import decontamination, languages, packing, quality_rules, shards, token_counts
 from scdflow.sources import load_table
 
 
@@ -41,3 +41,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of every document and whether fixed limits and rules learned from `labels` keep it."""
     return quality_rules.quality_report(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty shards of nearly equal bytes that keep similar documents together."""
+    return shards.balanced_shards(load_table(spark, tables_dir, "documents"))
