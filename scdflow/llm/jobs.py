@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdflow.llm import decontamination, languages, packing, quality_rules, shards, token_counts
+from scdflow.llm import decontamination, languages, packing, quality_rules, shards, similar_documents, token_counts
 from scdflow.sources import load_table
 
 
@@ -46,3 +46,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forty shards of nearly equal bytes that keep similar documents together."""
     return shards.balanced_shards(load_table(spark, tables_dir, "documents"))
+
+
+def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles, directly or through others."""
+    return similar_documents.similar_documents(load_table(spark, tables_dir, "documents"), words=4, percent=85)
