@@ -28,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `label`, the least node of its component, for every node of the edges in the first two columns.
 
     Edges may repeat and point either way; an edge to itself keeps its node, and one with a null is ignored.
-    Each round is checkpointed, so lost work costs one round.
+    The edges and each round are checkpointed: they are read several times, and lost work costs one round.
     """
-    edges = edges.toDF("a", "b").where("a IS NOT NULL AND b IS NOT NULL")
+    edges = edges.toDF("a", "b").where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
     nodes = edges.select("a").union(edges.select("b")).distinct()
     stars, before = edges.where("a != b"), None
     while True:
