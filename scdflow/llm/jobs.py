@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdflow.llm import decontamination, languages, packing, quality_rules, shards, similar_documents, token_counts
+from scdflow.llm import (decontamination, languages, packing, quality_rules, repeated_passages, shards, similar_documents,
+                         token_counts)
 from scdflow.sources import load_table
 
 
@@ -51,3 +52,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles, directly or through others."""
     return similar_documents.similar_documents(load_table(spark, tables_dir, "documents"), words=4, percent=85)
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words that occur more than once."""
+    return repeated_passages.repeats_report(load_table(spark, tables_dir, "documents"))

@@ -95,10 +95,17 @@ def segments(percent: int) -> Segments:
     return Segments(percent)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches, so that what is derived from their texts needs little memory at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _mapped(names: str, rows: Callable[[int | None, str | None], tuple | None]):
     """A function for mapInArrow over (id, text) that stacks the columns `rows` returns for each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [r for i, t in zip(*(c.to_pylist() for c in batch.columns)) if (r := rows(i, t)) is not None]
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names.split())
@@ -166,7 +173,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                                               pa.array([set_number(s) if len(s) else None for s in sets], pa.int64())],
