@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdflow.llm import (decontamination, languages, packing, quality_rules, repeated_passages, shards, similar_documents,
-                         token_counts)
+from scdflow.llm import (decontamination, languages, packing, personal_data, quality_rules, repeated_passages, shards,
+                         similar_documents, token_counts)
 from scdflow.sources import load_table
 
 
@@ -57,3 +57,8 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 35 words that occur more than once."""
     return repeated_passages.repeats_report(load_table(spark, tables_dir, "documents"))
+
+
+def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.private_data_report(load_table(spark, tables_dir, "documents"))
