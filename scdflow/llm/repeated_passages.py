@@ -114,7 +114,7 @@ def without_repeats(docs: DataFrame, window: int = 50, k: int = 12) -> DataFrame
         return np.repeat(np.array(row, np.int64), n), start, words.hashes(start + origin, window).view(np.int64), np.repeat(flat(times), each)
 
     once = sources.join(texts.dropDuplicates(["row"]), "row").select("row", "start", "n", "times", "text")
-    windows = once.mapInArrow(_over_texts(windows_of, "row start passage times"), "row long, start long, passage long, times long").checkpoint()
+    windows = once.mapInArrow(_over_texts(windows_of, "row start passage times"), "row long, start long, passage long, times long")
     shared = windows.groupBy("passage").agg(F.sum("times").alias("all")).where("all > 1").select("passage")
     single = windows.where("times = 1").join(shared, "passage").select("row", "start", F.lit(1).cast("long").alias("n"))
 
