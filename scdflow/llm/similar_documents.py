@@ -24,12 +24,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from scdflow.operators.components import connected_components
 
 GROUP_BITS = 10
 SKETCH_BITS = 1024
+FILTER_BITS = 1 << 23
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -194,8 +195,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell:
     bands = segments(percent)
     least = F.element_at(F.array(*(F.lit(bands.shared(b)) for b in range(len(bands.starts) - 1))), F.col("band") + 1)
     counted = met.groupBy("node", "leader", band.alias("band")).agg(F.count("*").alias("n")).checkpoint()
-    enough = counted.groupBy("node", "band").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("node", "band")
-    members = counted.join(enough, ["node", "band"]).select("node", "leader").distinct()
+    # Two similar sets share `least` segments. If each gives up its loosest meetings, less than half of that, one is left.
+    own = Window.partitionBy("node", "band")
+    loosest = F.sum("n").over(own.orderBy("n", "leader").rowsBetween(Window.unboundedPreceding, 0))
+    members = (counted.withColumns({"all": F.sum("n").over(own), "upto": loosest}).where((F.col("all") >= least) & (2 * F.col("upto") >= least))
+               .select("node", "leader").distinct())
     sizes = members.groupBy("leader").agg(F.count("*").alias("size")).where("size > 1")
     groups = members.join(sizes, "leader").checkpoint()
 
@@ -203,18 +207,30 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell:
     return _with_components(texts, nodes, groups, chosen, words, percent, cell)
 
 
+def filter_bits(nodes: DataFrame):
+    """A Bloom filter of fixed size, broadcast: the bit of every node is set. It saves a shuffle of sets that no one asks for."""
+    place = F.pmod("node", F.lit(FILTER_BITS)) + 1
+    rows = nodes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    bits = bytearray(FILTER_BITS // 8)
+    for r in rows:
+        start = (r.part - 1) * len(r.bits)
+        bits[start:start + len(r.bits)] = r.bits
+    return nodes.sparkSession.sparkContext.broadcast(bytes(bits))
+
+
 def _with_components(texts: DataFrame, nodes: DataFrame, groups: DataFrame, chosen: DataFrame, words: int, percent: int,
                      cell: int) -> DataFrame:
-    wanted = chosen.join(groups.select("node").distinct(), "node", "left_semi")
+    wanted = chosen.join(groups.select("node").distinct(), "node", "left_semi").select("node")
+    bitmap = filter_bits(wanted)
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingle_set(t, words).tobytes() for t in batch.column(1).to_pylist()], pa.binary())],
-                names=["node", "shingles"])
+        for batch in small_batches(batches):
+            found = [(set_number(s), s) for s in (shingle_set(t, words) for t in batch.column(1).to_pylist()) if len(s)]
+            passed = [(n, s.tobytes()) for n, s in found if bitmap.value[(n % FILTER_BITS) >> 3] >> (n % 8) & 1]
+            yield pa.RecordBatch.from_arrays([pa.array([n for n, _ in passed], pa.int64()), pa.array([s for _, s in passed], pa.binary())],
+                                             names=["node", "shingles"])
 
-    sets = (texts.join(wanted, "doc_id").select("node", "text").dropDuplicates(["node"])
-            .mapInArrow(shingled, "node long, shingles binary"))
+    sets = texts.mapInArrow(shingled, "node long, shingles binary").join(wanted, "node").dropDuplicates(["node"])
     # Groups above the bound are compared block by block: each block meets every other one in a cell of its own.
     blocks = F.ceil(F.col("size") * 2 / cell).cast("int")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
