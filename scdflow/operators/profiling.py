@@ -143,7 +143,7 @@ def normal_key(key: Column) -> Column:
     """Trimmed key; an all-digit key loses its leading zeros ('000' becomes '0')."""
     t = F.trim(key)
     stripped = F.regexp_replace(t, "^0+", "")
-    return F.when(t.rlike("^[0-9]+$"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(t)
+    return F.when(t.rlike(r"^[0-9]+\z"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(t)
 
 
 def key_variant_collisions(landing: DataFrame) -> DataFrame:

@@ -138,16 +138,15 @@ def merge_safe(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContex
     u = u.withColumn("_chg", F.max(F.when(F.col("_o") & F.col("_nrow").isNotNull() & differs, 1)
                                    .otherwise(0)).over(w))
     closing = F.col("_o") & (F.col("_chg") == 1)
-    guard = F.when(closing & (F.lit(ctx.run_date) < F.col("o_effective_date")),
-                   F.raise_error(F.lit(f"run date {ctx.run_date} precedes an open version"))
-                   ).otherwise(F.lit(ctx.run_date))
+    early = F.col("_o") & (F.lit(ctx.run_date) < F.col("o_effective_date"))
+    refused = F.raise_error(F.lit(f"run date {ctx.run_date} precedes an open version")).cast("date")
     opened = _opened_values({c: F.col(f"n_{c}") for c in spec.columns}, spec, ctx, F.col("n_source_file"))
 
     def value(c: str) -> Column:
         if c in hub_cols:
             kept = F.col(f"o_{c}")
             if c == "expiry_date":
-                kept = F.when(closing, guard).otherwise(kept)
+                kept = F.when(early, refused).when(closing, F.lit(ctx.run_date)).otherwise(kept)
             elif c == "is_current":
                 kept = F.when(closing, F.lit("N")).otherwise(kept)
         else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,18 +31,27 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small file only if it does not exist yet; False if it does."""
+    """Create a small file only if it does not exist yet; False if it does.
+
+    The text is written under another name first and renamed without overwriting, so the file is never
+    seen empty or half written. A stop in between leaves only the other name, which readers skip.
+    """
     fs, p = _path(spark, path)
-    try:
-        out = fs.create(p, False)
-    except Exception as exc:  # FileAlreadyExistsException from the JVM
-        if "FileAlreadyExists" in str(exc) or fs.exists(p):
-            return False
-        raise
+    _, draft = _path(spark, f"{path}.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    hadoop = _jvm(spark).org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(draft, p, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+    except Exception:
+        fs.delete(draft, False)
+        if fs.exists(p):
+            return False
+        raise
     return True
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scdflow.spec import CUSTOMER
 
 # a field after its separating comma: a wholly quoted field, or any run of non-commas
-_FIELD = r',("[^"]*"(?=,|$)|[^,]*)'
+_FIELD = r',("[^"]*"(?=,|\z)|[^,]*)'
 _BOM = "\ufeff"  # byte-order mark
 
 
@@ -28,13 +28,13 @@ def _fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    wrapped = field.rlike(r'^"[^"]*"$')
+    wrapped = field.rlike(r'^"[^"]*"\z')
     return F.when(wrapped, F.substring(field, 2, F.length(field) - 2)).otherwise(field)
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
     """Lines with the final CR removed and their raw fields."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return lines.select("file_name", "line_no", "line", text.alias("_text")) \
         .withColumn("_raw", _fields(F.col("_text")))
 
@@ -42,7 +42,7 @@ def tokenize(lines: DataFrame) -> DataFrame:
 def headers(tokens: DataFrame, key: str = CUSTOMER.key) -> DataFrame:
     """One row per file: its header names (lower-cased, BOM dropped) or NULL when headerless."""
     first = tokens.filter(F.col("line_no") == 1)
-    names = F.transform("_raw", lambda f: F.lower(F.regexp_replace(_unquote(f), "^" + _BOM, "")))
+    names = F.transform("_raw", lambda f: F.lower(_unquote(F.regexp_replace(f, "^" + _BOM, ""))))
     return first.select("file_name", names.alias("_names")).select(
         "file_name", F.when(F.col("_names")[0] == key, F.col("_names")).alias("header"))
 
@@ -54,7 +54,7 @@ def split_lines(lines: DataFrame, key: str = CUSTOMER.key) -> DataFrame:
     data = tokens.join(hdr, "file_name", "left").filter(
         ~((F.col("line_no") == 1) & F.col("header").isNotNull()) & (F.col("_text") != ""))
     return data.withColumn("fields", F.transform("_raw", _unquote)).withColumn(
-        "_unbalanced", F.exists("_raw", lambda f: f.contains('"') & ~f.rlike(r'^"[^"]*"$')))
+        "_unbalanced", F.exists("_raw", lambda f: f.contains('"') & ~f.rlike(r'^"[^"]*"\z')))
 
 
 def project(data: DataFrame, columns: tuple[str, ...], default_order: tuple[str, ...]) -> DataFrame:
@@ -77,7 +77,7 @@ def csv_scan(lines: DataFrame, columns: tuple[str, ...] = CUSTOMER.columns) -> D
 def malformed(lines: DataFrame, columns: tuple[str, ...] = CUSTOMER.columns) -> DataFrame:
     """Data lines with a stray quote or a field count other than their header's."""
     data = split_lines(lines, columns[0])
-    expected = F.coalesce(F.size("header"), F.lit(len(columns)))
+    expected = F.when(F.col("header").isNull(), len(columns)).otherwise(F.size("header"))
     reason = (F.when(F.col("_unbalanced"), F.lit("UNBALANCED_QUOTE"))
               .when(F.size("fields") != expected, F.lit("FIELD_COUNT")))
     return data.select("file_name", "line_no", "line", F.size("fields").alias("field_count"),

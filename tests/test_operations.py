@@ -74,3 +74,12 @@ def test_staged_publish_is_the_merge(spark, small):
     want = merge_safe(hist, split_safe(bronze_from_landing(landing, CUSTOMER, RUN), CUSTOMER).accepted,
                       CUSTOMER, RUN)
     assert bag(operations.staged_publish(spark, small)) == bag(want)
+
+
+def test_marker_is_never_seen_unfinished(spark, tmp_path):
+    from scdflow.sources import fs
+    marker = f"{tmp_path}/commits/000000000001"
+    assert fs.create_exclusive(spark, marker, '{"rows": 1}')
+    assert not fs.create_exclusive(spark, marker, "other")
+    assert fs.read_text(spark, marker) == '{"rows": 1}'
+    assert fs.list_names(spark, f"{tmp_path}/commits") == ["000000000001"]
