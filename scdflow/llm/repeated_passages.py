@@ -21,6 +21,8 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from scdflow.llm.similar_documents import FILTER_BITS, filter_bits
+
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -102,7 +104,14 @@ def without_repeats(docs: DataFrame, window: int = 50, k: int = 12) -> DataFrame
 
     branching = distinct.groupBy("node").agg(F.count("*").alias("edges")).where("edges > 1").select("node")
     sources = (distinct.join(branching, "node").select("source.*", "times").groupBy("row")
-               .agg(*(F.collect_list(c).alias(c) for c in ("start", "n", "times"))))
+               .agg(*(F.collect_list(c).alias(c) for c in ("start", "n", "times"))).checkpoint())
+    bitmap = filter_bits(sources.select(F.col("row").alias("node")))
+
+    def asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(0).to_numpy() % FILTER_BITS
+            bits = np.frombuffer(bitmap.value, np.uint8)[places >> 3] >> (places & 7).astype(np.uint8) & 1
+            yield batch.filter(pa.array(bits == 1))
 
     def windows_of(columns: list, words: Texts) -> tuple:
         row, starts, counts, times = columns
@@ -113,7 +122,7 @@ def without_repeats(docs: DataFrame, window: int = 50, k: int = 12) -> DataFrame
         origin = np.repeat(words.ends - words.lengths, n)
         return np.repeat(np.array(row, np.int64), n), start, words.hashes(start + origin, window).view(np.int64), np.repeat(flat(times), each)
 
-    once = sources.join(texts.dropDuplicates(["row"]), "row").select("row", "start", "n", "times", "text")
+    once = sources.join(texts.mapInArrow(asked_for, texts.schema).dropDuplicates(["row"]), "row").select("row", "start", "n", "times", "text")
     windows = once.mapInArrow(_over_texts(windows_of, "row start passage times"), "row long, start long, passage long, times long").checkpoint()
     shared = windows.groupBy("passage").agg(F.sum("times").alias("all")).where("all > 1").select("passage")
     single = windows.where("times = 1").join(shared, "passage").select("row", "start", F.lit(1).cast("long").alias("n"))
