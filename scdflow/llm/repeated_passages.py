@@ -10,10 +10,14 @@ span is the edge through it. Equal windows have equal anchors, so repeats can on
   are single windows compared, one source for each distinct edge.
 
 Joins bring the repeats back to their sources' coordinates, and words that any repeated window covers go.
+
+Most nodes occur once, and shuffles would mostly carry those. Bloom filters of a fixed size leave them out first.
+They only save work: what passes by chance is sorted out by exact joins, so results don't depend on their size.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,8 +25,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from scdflow.llm.similar_documents import FILTER_BITS, filter_bits
+from scdflow.llm.similar_documents import filter_bits
 
+FILTER_BITS = 1 << 26
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2^64
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -77,10 +82,23 @@ def _over_texts(found: Callable[[list, Texts], tuple | None], names: str, rows:
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
                 columns = [c.to_pylist() for c in batch.slice(start, rows).columns]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found(columns[:-1], Texts(columns[-1]))], names=names.split())
+                out = found(columns[:-1], Texts(columns[-1]))
+                yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in out], names=names.split())
     return run
 
 
+def _passes(bits: bytes, values: np.ndarray) -> np.ndarray:
+    places = values % FILTER_BITS
+    return np.frombuffer(bits, np.uint8)[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1
+
+
+def _stored(table: DataFrame) -> DataFrame:
+    """The table written as Parquet in the session's checkpoint folder: numbers take a third of what a checkpoint needs."""
+    path = f"{table.sparkSession.conf.get('spark.checkpoint.dir').rstrip('/')}/passages-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def without_repeats(docs: DataFrame, window: int = 50, k: int = 12) -> DataFrame:
     """Add `n_words`, `n_removed` and `kept_text`: the words outside all passages of `window` words that occur twice.
 
@@ -98,32 +116,36 @@ def without_repeats(docs: DataFrame, window: int = 50, k: int = 12) -> DataFrame
         text, start, n, node, edge = words.edges(window, k)
         return np.array(columns[0], np.int64)[text], start, n, node, edge
 
-    edges = texts.mapInArrow(_over_texts(edges_of, "row start n node edge"), "row long, start long, n long, node long, edge long")
-    distinct = edges.groupBy("node", "edge").agg(F.count("*").alias("times"), F.min(F.struct("row", "start", "n")).alias("source"))
-    repeated = edges.join(distinct.where("times > 1").select("node", "edge"), ["node", "edge"]).select("row", "start", "n")
+    edges = _stored(texts.mapInArrow(_over_texts(edges_of, "row start n node edge"), "row long, start long, n long, node long, edge long"))
+    often = filter_bits(edges.groupBy("node").agg(F.count("*").alias("times")).where("times > 1").select("node"), FILTER_BITS)
 
-    branching = distinct.groupBy("node").agg(F.count("*").alias("edges")).where("edges > 1").select("node")
-    sources = (distinct.join(branching, "node").select("source.*", "times").groupBy("row")
-               .agg(*(F.collect_list(c).alias(c) for c in ("start", "n", "times"))).checkpoint())
-    bitmap = filter_bits(sources.select(F.col("row").alias("node")))
-
-    def asked_for(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def on_repeated_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = batch.column(0).to_numpy() % FILTER_BITS
-            bits = np.frombuffer(bitmap.value, np.uint8)[places >> 3] >> (places & 7).astype(np.uint8) & 1
-            yield batch.filter(pa.array(bits == 1))
+            yield batch.filter(pa.array(_passes(often.value, batch.column("node").to_numpy())))
+
+    # `place` tells the sources of one edge apart
+    edges = edges.mapInArrow(on_repeated_nodes, edges.schema).withColumn("place", F.col("row").bitwiseXOR(F.col("start")))
+    distinct = edges.groupBy("edge").agg(F.min("node").alias("node"), F.count("*").alias("times"), F.min("place").alias("place")).checkpoint()
+    repeated = edges.join(distinct.where("times > 1").select("edge"), "edge").select("row", "start", "n")
+
+    branching = distinct.groupBy("node").agg(F.count("*").alias("edges")).where("edges > 1").select("node")
+    sources = distinct.join(branching, "node").select("place", "edge", "times")
+    asked_for = filter_bits(sources.select(F.col("place").alias("node")), FILTER_BITS)
 
     def windows_of(columns: list, words: Texts) -> tuple:
-        row, starts, counts, times = columns
-        n = np.array([sum(c) for c in counts], np.int64)
-        flat = lambda lists: np.array([x for own in lists for x in own], np.int64)
-        each = flat(counts)
-        start = np.repeat(flat(starts), each) + np.arange(n.sum()) - np.repeat(np.cumsum(each) - each, each)
-        origin = np.repeat(words.ends - words.lengths, n)
-        return np.repeat(np.array(row, np.int64), n), start, words.hashes(start + origin, window).view(np.int64), np.repeat(flat(times), each)
-
-    once = sources.join(texts.mapInArrow(asked_for, texts.schema).dropDuplicates(["row"]), "row").select("row", "start", "n", "times", "text")
-    windows = once.mapInArrow(_over_texts(windows_of, "row start passage times"), "row long, start long, passage long, times long").checkpoint()
+        text, start, n, _, edge = words.edges(window, k)
+        row = np.array(columns[0], np.int64)[text]
+        asked = _passes(asked_for.value, row ^ start)
+        text, start, n, edge, row = (c[asked] for c in (text, start, n, edge, row))
+        upto = np.append(0, np.cumsum(n))
+        each = np.repeat(start + (words.ends - words.lengths)[text] - upto[:-1], n) + np.arange(upto[-1])
+        passages = pa.ListArray.from_arrays(pa.array(upto, pa.int32()), pa.array(words.hashes(each, window).view(np.int64)))
+        return row, start, row ^ start, edge, passages
+
+    found = texts.mapInArrow(_over_texts(windows_of, "row start place edge passages"), "row long, start long, place long, edge long, passages array<long>")
+    windows = _stored(found.dropDuplicates(["place", "edge"]).join(sources, ["place", "edge"])
+                      .select("row", "start", "times", F.posexplode("passages").alias("after", "passage"))
+                      .select("row", (F.col("start") + F.col("after")).alias("start"), "passage", "times"))
     shared = windows.groupBy("passage").agg(F.sum("times").alias("all")).where("all > 1").select("passage")
     single = windows.where("times = 1").join(shared, "passage").select("row", "start", F.lit(1).cast("long").alias("n"))
 

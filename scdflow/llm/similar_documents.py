@@ -207,11 +207,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell:
     return _with_components(texts, nodes, groups, chosen, words, percent, cell)
 
 
-def filter_bits(nodes: DataFrame):
-    """A Bloom filter of fixed size, broadcast: the bit of every node is set. It saves a shuffle of sets that no one asks for."""
-    place = F.pmod("node", F.lit(FILTER_BITS)) + 1
+def filter_bits(nodes: DataFrame, size: int = FILTER_BITS):
+    """A Bloom filter of fixed size in bits, broadcast: the bit of every node is set. It saves a shuffle of rows that no one asks for."""
+    place = F.pmod("node", F.lit(size)) + 1
     rows = nodes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    bits = bytearray(FILTER_BITS // 8)
+    bits = bytearray(size // 8)
     for r in rows:
         start = (r.part - 1) * len(r.bits)
         bits[start:start + len(r.bits)] = r.bits
