@@ -6,17 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scdflow.jobs.params import MERGE_DATE, RUN, SPLIT_DATE
-from scdflow.operators.ingest import bronze_from_landing
-from scdflow.operators.mart import build_mart
-from scdflow.operators.quality import (
-    cleanse_columns,
-    collapse_repeats,
-    latest_per_key,
-    split_parity,
-    split_safe,
-    with_reject_reason,
-)
-from scdflow.operators.scd2 import merge_parity, merge_safe, open_versions
 from scdflow.plans.pipeline import (
     Warehouse,
     bronze_stage,
@@ -29,19 +18,11 @@ from scdflow.plans.pipeline import (
 from scdflow.sources import load_table, workspace
 from scdflow.spec import CUSTOMER, PARITY, SAFE
 
-HUB_COLUMNS = ("customer_id", "first_name", "last_name", "email", "phone", "load_date",
-               "source_file", "load_timestamp", "batch_id", "effective_date", "expiry_date",
-               "is_current")
-
 
 def _landing(spark, tables_dir):
     return load_table(spark, tables_dir, "customer_landing")
 
 
-def _history(spark, tables_dir):
-    return load_table(spark, tables_dir, "customer_history")
-
-
 def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, workspace(spark, job))
 
@@ -49,7 +30,7 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
 def _seeded(spark, tables_dir, job: str) -> Warehouse:
     """A warehouse whose hub starts as the stored customer history."""
     wh = _warehouse(spark, job)
-    wh.hub.publish(_history(spark, tables_dir), {"stage": "seed"})
+    wh.hub.adopt(f"{tables_dir.rstrip('/')}/customer_history.parquet", {"stage": "seed"})
     return wh
 
 

@@ -165,15 +165,15 @@ def snapshot_diff(hist: DataFrame, d1: dt.date, d2: dt.date, key: str = "custome
                   tracked=TRACKED) -> DataFrame:
     """Per key valid at d1 or d2: ADDED, REMOVED, CHANGED or SAME by the sets of tracked tuples."""
     v1, v2 = valid_at(F.lit(d1)), valid_at(F.lit(d2))
-    tup = F.struct(*tracked)
-    per_key = (hist.filter(F.col(key).isNotNull() & (v1 | v2))
-               .groupBy(key).agg(
-                   F.array_sort(F.collect_set(F.when(v1, tup))).alias("_s1"),
-                   F.array_sort(F.collect_set(F.when(v2, tup))).alias("_s2"),
-                   F.count_if(v1).alias("rows_before"), F.count_if(v2).alias("rows_after")))
+    # per tuple first, so a key with very many rows is reduced before its tuples meet
+    tuples = (hist.filter(F.col(key).isNotNull() & (v1 | v2)).groupBy(key, *tracked)
+              .agg(F.count_if(v1).alias("_n1"), F.count_if(v2).alias("_n2")))
+    per_key = tuples.groupBy(key).agg(
+        F.sum("_n1").alias("rows_before"), F.sum("_n2").alias("rows_after"),
+        F.bool_and((F.col("_n1") > 0) == (F.col("_n2") > 0)).alias("_same"))
     kind = (F.when(F.col("rows_before") == 0, "ADDED")
             .when(F.col("rows_after") == 0, "REMOVED")
-            .when(F.col("_s1").eqNullSafe(F.col("_s2")), "SAME")
+            .when(F.col("_same"), "SAME")
             .otherwise("CHANGED"))
     return per_key.select(key, kind.alias("change_type"), "rows_before", "rows_after")
 

@@ -9,6 +9,9 @@ hashes on the whole row instead of the key.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +117,10 @@ def split_safe(bronze: DataFrame, spec: EntitySpec, file_column: str = "source_f
         collapsed = collapsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid = collapsed.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_copies")
     winners = latest_per_key(valid, spec.key, spec.order_column, file_column)
-    losers = valid.subtract(winners).withColumn("reject_reason", F.lit(DUPLICATE_KEY))
+    # `valid` has no repeats: an anti join on whole rows is enough and spreads a hot key
+    won = winners.select(*[F.col(c).alias(f"won_{c}") for c in valid.columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"won_{c}")) for c in valid.columns])
+    losers = valid.join(won, same, "left_anti").withColumn("reject_reason", F.lit(DUPLICATE_KEY))
     invalid = collapsed.filter(F.col("reject_reason").isNotNull()).drop("_copies")
     rejects = invalid.unionByName(losers)
     return HubSplit(winners, rejects, F.sum(F.col("_copies") - 1), collapsed)

@@ -121,7 +121,7 @@ def merge_safe(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContex
     hub_cols = list(hub.columns)
     feed_cols = list(feed.columns)
     out_cols = hub_cols + [c for c in extra if c not in hub_cols]
-    is_open = (F.col("is_current") == "Y") & F.col(key).isNotNull()
+    is_open = F.col("is_current").eqNullSafe("Y") & F.col(key).isNotNull()
     rest = hub.filter(~is_open)
     nulls_o = [F.lit(None).cast(hub.schema[c].dataType).alias(f"o_{c}") for c in hub_cols]
     nulls_n = [F.lit(None).cast(feed.schema[c].dataType).alias(f"n_{c}") for c in feed_cols]

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,9 +24,9 @@ from pyspark.sql import functions as F
 from scdflow.functions import file_date
 from scdflow.operators.ingest import bronze_from_landing
 from scdflow.operators.mart import build_mart
-from scdflow.operators.quality import split_parity, split_safe
+from scdflow.operators.quality import HubSplit, split_parity, split_safe
 from scdflow.operators.scd2 import merge_parity, merge_safe, open_versions
-from scdflow.sources.layers import Layer
+from scdflow.sources.layers import Layer, together
 from scdflow.spec import CUSTOMER, PARITY, SAFE, EntitySpec, MergeOptions, RunContext
 
 log = logging.getLogger("scdflow")
@@ -162,30 +164,36 @@ def hub_stage(wh: Warehouse, spec: EntitySpec, ctx: RunContext, options: MergeOp
         obs: dict = {}
         bronze = _observed(wh.bronze.read(), "input", obs)
         split = split_safe(bronze, spec) if options.unique_keys else split_parity(bronze, spec)
-        split.distinct.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        with _cached(split, options), together() as drafts:
             rejects = _observed(split.rejects, "rejected", obs).withColumn(
                 REJECT_SLICE, F.lit(f"hub/{ctx.batch_id}"))
-            wh.reject.replace_slice(rejects, REJECT_SLICE, f"hub/{ctx.batch_id}", reset=True)
+            drafts.append(wh.reject.write_slice(rejects, REJECT_SLICE, f"hub/{ctx.batch_id}", reset=True))
             accepted = _observed(open_versions(split.accepted, ctx), "accepted", obs)
-            meta = {}
-
-            def commit():
-                m = _commit_counts(obs)()
-                c = m["counts"]
-                if options.unique_keys:
-                    c["duplicates"] = c["input"] - _distinct_count(split)
-                else:
-                    c["duplicates"] = c["input"] - c["accepted"] - c["rejected"]
-                meta.update(m)
-                return m
-            wh.hub.publish(accepted, tag, commit)
-        finally:
-            split.distinct.unpersist()
-        return meta["counts"]
+            drafts.append(wh.hub.write(accepted, tag))
+            meta = _commit_counts(obs)()
+            c = meta["counts"]
+            if options.unique_keys:
+                c["duplicates"] = c["input"] - _distinct_count(split)
+            else:
+                c["duplicates"] = c["input"] - c["accepted"] - c["rejected"]
+            drafts[-1].extra.update(meta)
+        return c
     return run_stage(wh, f"{spec.name}_hub", "hub", wh.hub, ctx, body)
 
 
+@contextmanager
+def _cached(split: HubSplit, options: MergeOptions) -> Iterator[None]:
+    """Keep what both the rejects and the hub are derived from, so neither is worked out twice."""
+    shared = [split.distinct, split.accepted] if options.unique_keys else [split.distinct]
+    for df in shared:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield
+    finally:
+        for df in shared:
+            df.unpersist()
+
+
 def _distinct_count(split) -> int:
     # the collapsed rows are cached by the stage; this reads the cache
     return int(split.distinct.agg(F.count(F.lit(1))).first()[0])
@@ -197,14 +205,15 @@ def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContex
 
     Classic rules: the raw feed rows are merged as they are.  Safe rules: the
     feed is landed in bronze, cleansed and validated; its rejects are stored
-    as this batch's slice of the reject layer; then it is merged.
+    as this batch's slice of the reject layer; then it is merged.  Closed
+    versions are final: their files stay, and only open rows are read and
+    written again.  All three layers change together at the end.
     """
     def body(tag):
         obs: dict = {}
-        hub = wh.hub.read()
         if not options.cleanse_feed:
             raw = _observed(feed, "input", obs)
-            merged = _observed(merge_parity(hub, raw, spec, ctx, options), "accepted", obs)
+            merged = _observed(merge_parity(wh.hub.read(), raw, spec, ctx, options), "accepted", obs)
             meta = {}
 
             def commit():
@@ -213,27 +222,25 @@ def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContex
                 return m
             wh.hub.publish(merged, tag, commit)
             return meta["counts"]
-        bronze = bronze_from_landing(feed, spec, ctx)
-        wh.bronze.publish(_observed(bronze, "input", obs), {"stage": "bronze_incremental",
-                                                            "batch_id": ctx.batch_id})
-        split = split_safe(wh.bronze.read(), spec)
-        split.distinct.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            slice_name = f"merge/{run_key or ctx.batch_id}"
-            rejects = _observed(split.rejects, "rejected", obs).withColumn(REJECT_SLICE, F.lit(slice_name))
-            wh.reject.replace_slice(rejects, REJECT_SLICE, slice_name)
-            merged = _observed(merge_safe(hub, split.accepted, spec, ctx), "accepted", obs)
-            meta = {}
-
-            def commit():
-                m = _commit_counts(obs)()
-                m["counts"]["duplicates"] = m["counts"]["input"] - _distinct_count(split)
-                meta.update(m)
-                return m
-            wh.hub.publish(merged, tag, commit)
-        finally:
-            split.distinct.unpersist()
-        return meta["counts"]
+        with together() as drafts:
+            bronze = _observed(bronze_from_landing(feed, spec, ctx), "input", obs)
+            drafts.append(wh.bronze.write(bronze, {"stage": "bronze_incremental", "batch_id": ctx.batch_id}))
+            split = split_safe(drafts[0].read(), spec)
+            with _cached(split, options):
+                slice_name = f"merge/{run_key or ctx.batch_id}"
+                rejects = _observed(split.rejects, "rejected", obs).withColumn(REJECT_SLICE, F.lit(slice_name))
+                drafts.append(wh.reject.write_slice(rejects, REJECT_SLICE, slice_name))
+                closed = ~F.col("is_current").eqNullSafe("Y")
+                merged = _observed(merge_safe(wh.hub.read_changing(), split.accepted, spec, ctx), "accepted", obs)
+                merged = _observed(merged, "closed", obs, F.count_if(closed))
+                closed_before = wh.hub.current_manifest().get("final_rows", 0)
+                drafts.append(wh.hub.write_changing(merged, closed, tag))
+                meta = _commit_counts(obs)()
+                c = meta["counts"]
+                c["duplicates"] = c["input"] - _distinct_count(split)
+                c["accepted"] += closed_before
+                drafts[-1].extra.update(meta, final_rows=closed_before + c.pop("closed"))
+        return c
     return run_stage(wh, f"{spec.name}_scd2", "merge", wh.hub, ctx, body, run_key)
 
 

@@ -18,6 +18,12 @@ def _path(spark: SparkSession, path: str):
     return fs, p
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its file system, which stays the same wherever it is read."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))

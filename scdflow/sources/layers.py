@@ -12,6 +12,12 @@ cannot both commit: the loser's create fails.
 ``append`` adds a new part without touching earlier parts (used by the audit
 table and streaming bronze).  ``replace_slice`` replaces one value of a slice
 column (bronze batches) and keeps the other slices' files.
+
+A job that changes several layers writes all of them first and commits them
+together at its end (``write...`` and :func:`together`), so a failure leaves
+every layer as it was.  Rows that can't change any more, such as the closed
+versions of a history, can be put aside as final: later versions of the layer
+keep their files and write only the rest.
 """
 
 from __future__ import annotations
@@ -19,9 +25,11 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scdflow.sources import fs
@@ -48,6 +56,41 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "scdflow", *parts, uuid.uuid4().hex[:12]])
 
 
+@dataclass
+class Draft:
+    """A version written in full that readers don't see before its commit."""
+
+    layer: Layer
+    part: str
+    parts: list[str]
+    schema: StructType
+    base: int | None
+    extra: dict = field(default_factory=dict)
+
+    def read(self) -> DataFrame:
+        return self.layer.scan(self.parts, self.schema)
+
+    def commit(self) -> int:
+        return self.layer.commit(self.parts, self.schema, self.base, self.extra)
+
+    def discard(self) -> None:
+        fs.delete(self.layer.spark, f"{self.layer.path}/{self.part}")
+
+
+@contextmanager
+def together() -> Iterator[list[Draft]]:
+    """Drafts put in the list are committed in order at the end, or removed if anything failed before."""
+    drafts: list[Draft] = []
+    try:
+        yield drafts
+    except Exception:
+        for d in drafts:
+            d.discard()
+        raise
+    for d in drafts:
+        d.commit()
+
+
 @dataclass(frozen=True)
 class Layer:
     """One published table addressed by a folder."""
@@ -75,11 +118,19 @@ class Layer:
         manifest = self.current_manifest()
         if manifest is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        schema = StructType.fromJson(manifest["schema"])
-        parts = [f"{self.path}/{p}" for p in manifest["parts"]]
+        return self.scan(manifest["parts"], StructType.fromJson(manifest["schema"]))
+
+    def read_changing(self) -> DataFrame:
+        """The latest committed version without its final rows."""
+        m = self.current_manifest()
+        final = set(m.get("final", []))
+        return self.scan([p for p in m["parts"] if p not in final], StructType.fromJson(m["schema"]))
+
+    def scan(self, parts: list[str], schema: StructType) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+        # parts of adopted tables are full addresses
+        return self.spark.read.schema(schema).parquet(*(p if ":/" in p else f"{self.path}/{p}" for p in parts))
 
     # ---------------------------------------------------------------- writing
     def _write_part(self, df: DataFrame, partition_by: str | None = None) -> str:
@@ -95,7 +146,7 @@ class Layer:
             raise
         return part
 
-    def _commit(self, parts: list[str], schema: StructType, base: int | None, extra=None) -> int:
+    def commit(self, parts: list[str], schema: StructType, base: int | None, extra=None) -> int:
         version = (base or 0) + 1
         manifest = {"parts": parts, "schema": json.loads(schema.json())}
         if extra:
@@ -122,26 +173,46 @@ class Layer:
         ``before_commit`` runs after the write and may return items (such as
         counts observed during the write) stored with ``tag`` in the commit.
         """
+        draft = self.write(df, tag)
+        if before_commit is not None:
+            draft.extra.update(before_commit() or {})
+        return draft.commit()
+
+    def write(self, df: DataFrame, tag: dict | None = None) -> Draft:
+        """Write ``df`` as the next version, to be committed later."""
         base = self.versions()
         part = self._write_part(df)
-        extra = dict(tag or {})
-        if before_commit is not None:
-            extra.update(before_commit() or {})
-        return self._commit([part], df.schema, base[-1] if base else None, extra)
+        return Draft(self, part, [part], df.schema, base[-1] if base else None, dict(tag or {}))
+
+    def write_changing(self, df: DataFrame, final: Column, tag: dict | None = None) -> Draft:
+        """Write ``df`` in place of the rows of :meth:`read_changing`; rows where ``final`` holds join the final ones."""
+        base = self.versions()
+        before = self._manifest(base[-1]).get("final", []) if base else []
+        part = self._write_part(df.withColumn("final__", final), "final__")
+        leaves = self._leaves(part, "final__")
+        kept = before + [leaves[v] for v in ("true",) if v in leaves]
+        rest = [p for v, p in leaves.items() if v != "true"]
+        return Draft(self, part, kept + rest, df.schema, base[-1] if base else None, {**(tag or {}), "final": kept})
+
+    def adopt(self, table: str, tag: dict | None = None) -> int:
+        """Make an existing Parquet table the layer's version, without a copy; it is only ever read."""
+        base = self.versions()
+        return self.commit([fs.full_address(self.spark, table)], self.spark.read.parquet(table).schema,
+                           base[-1] if base else None, tag)
 
     def append(self, df: DataFrame) -> int:
         """Add ``df`` as a new part; earlier parts are never rewritten."""
         base = self.versions()
         prev = self._manifest(base[-1]) if base else {"parts": []}
         part = self._write_part(df)
-        return self._commit(prev["parts"] + [part], df.schema, base[-1] if base else None)
+        return self.commit(prev["parts"] + [part], df.schema, base[-1] if base else None)
 
     def publish_partitioned(self, df: DataFrame, column: str) -> int:
         """Publish ``df`` stored as one folder per value of ``column`` (not kept as a column)."""
         base = self.versions()
         part = self._write_part(df, partition_by=column)
         leaves = self._leaves(part, column)
-        return self._commit(sorted(leaves.values()), df.drop(column).schema,
+        return self.commit(sorted(leaves.values()), df.drop(column).schema,
                             base[-1] if base else None, {"partitions": leaves, "partition_column": column})
 
     def replace_partitions(self, df: DataFrame, column: str, values: list) -> int:
@@ -151,7 +222,7 @@ class Layer:
         part = self._write_part(df, partition_by=column)
         leaves = {k: v for k, v in prev["partitions"].items() if k not in {str(x) for x in values}}
         leaves.update(self._leaves(part, column))
-        return self._commit(sorted(leaves.values()), df.drop(column).schema, base[-1],
+        return self.commit(sorted(leaves.values()), df.drop(column).schema, base[-1],
                             {"partitions": leaves, "partition_column": column})
 
     def read_partitions(self, values: list) -> DataFrame:
@@ -168,7 +239,11 @@ class Layer:
 
     def replace_slice(self, df: DataFrame, slice_column: str, slice_value: str,
                       reset: bool = False, tag: dict | None = None) -> int:
-        """Replace the rows of one slice (one value of ``slice_column``).
+        return self.write_slice(df, slice_column, slice_value, reset, tag).commit()
+
+    def write_slice(self, df: DataFrame, slice_column: str, slice_value: str,
+                    reset: bool = False, tag: dict | None = None) -> Draft:
+        """Replace the rows of one slice (one value of ``slice_column``), to be committed later.
 
         Each slice is stored in its own part, so replacing it swaps one part in
         the manifest and leaves every other slice's files untouched.
@@ -179,4 +254,4 @@ class Layer:
         part = self._write_part(df)
         slices[slice_value] = part
         extra = {"slices": slices, "slice_column": slice_column, **(tag or {})}
-        return self._commit(sorted(slices.values()), df.schema, base[-1] if base else None, extra)
+        return Draft(self, part, sorted(slices.values()), df.schema, base[-1] if base else None, extra)

@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
+
 from scdflow.plans.pipeline import Warehouse, bronze_stage, hub_stage, merge_stage, mart_stage
 from scdflow.sources import workspace
-from scdflow.spec import CUSTOMER, PARITY, SAFE
+from scdflow.spec import CUSTOMER, PARITY, SAFE, RunContext
 from tests.fixtures import DAY1, DAY2, INCREMENTAL, INITIAL, landing
 
 OPEN = dt.date(9999, 12, 31)
@@ -57,3 +59,36 @@ def test_golden_parity(spark):
 def test_golden_safe(spark):
     wh = _run(spark, SAFE)
     _check(wh)
+
+
+def _layers(wh):
+    return [sorted(map(str, layer.read().collect())) for layer in (wh.bronze, wh.reject, wh.hub)]
+
+
+def test_failed_merge_changes_no_layer(spark):
+    wh = _run(spark, SAFE)
+    before = _layers(wh)
+    late = RunContext.for_day(dt.date(2023, 12, 31))  # earlier than the open versions, so it is refused
+    with pytest.raises(Exception, match="precedes an open version"):
+        merge_stage(wh, landing(spark, INITIAL, "landing/customer/2023-12-31/c.csv"), CUSTOMER, late, SAFE)
+    assert _layers(wh) == before
+
+
+def test_merges_keep_the_files_of_closed_versions(spark):
+    wh = _run(spark, SAFE)
+    closed = wh.hub.manifests()[-1]["final"]
+    assert len(closed) == 1
+    merge_stage(wh, landing(spark, INITIAL, "landing/customer/2024-01-03/c.csv"), CUSTOMER,
+                RunContext.for_day(dt.date(2024, 1, 3)), SAFE)
+    after = wh.hub.current_manifest()
+    assert after["final"][:1] == closed and len(after["final"]) == 2
+    rows = sorted((r["phone"], r["is_current"]) for r in wh.hub.read().where("customer_id = '1'").collect())
+    assert rows == [("555-0101", "N"), ("555-0101", "Y"), ("555-0199", "N")]
+    assert after["counts"]["accepted"] == wh.hub.read().count()
+    assert wh.hub.read_changing().where("is_current = 'N'").count() == 0
+
+
+def test_adopted_table_is_read_in_place(spark, small):
+    hub = Warehouse(spark, workspace(spark, "adopt")).hub
+    hub.adopt(f"{small}/customer_history.parquet")
+    assert hub.read().count() == spark.read.parquet(f"{small}/customer_history.parquet").count()
