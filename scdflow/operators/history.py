@@ -1,10 +1,10 @@
 """Reports and repairs over a type-2 history table.
 
-Per-key sequential logic (lag, running max, islands) runs in windows
-partitioned by the business key.  The rows of one key in a history are its
-versions, and a merge opens at most one version per key, so a key's window is
-bounded by the number of merges, not by feed volume.  Everything that can be
-an aggregation is one, so hot keys are reduced map-side.
+Per-key sequential logic (previous row, running maximum, islands) runs in
+windows over a key's rows of one effective date.  What crosses dates is carried
+by at most two rows per key and date, so a key that holds a large share of the
+history never meets in one task.  Everything that can be an aggregation is one,
+so hot keys are reduced map-side.
 """
 
 from __future__ import annotations
@@ -59,19 +59,48 @@ def _sequence_order(hist: DataFrame, first: list[str], key: str) -> list[Column]
     return [F.col(c).asc() for c in first] + binary_null_last(others)
 
 
+def _dated(hist: DataFrame, key: str) -> DataFrame:
+    """Rows with a key, and `_day` to split them by; rows without an effective date come first."""
+    return hist.filter(F.col(key).isNotNull()).withColumn(
+        "_day", F.coalesce("effective_date", F.lit("0001-01-01").cast("date")))
+
+
+def _with_previous(rows: DataFrame, key: str, order: list[Column], columns) -> DataFrame:
+    """Add `_pos`, a row's position in its day, and `_prev`, `columns` of the key's row before it.
+
+    Only the first and last row of each day take part in the window over the whole key.
+    """
+    own = Window.partitionBy(key, "_day").orderBy(*order)
+    value = F.struct(*columns)
+    numbered = rows.withColumns({"_pos": F.row_number().over(own), "_prev": F.lag(value).over(own),
+                                 "_last": F.lead(F.lit(1)).over(own).isNull()})
+    borders = numbered.filter((F.col("_pos") == 1) | F.col("_last")).withColumn(
+        "_prev", F.lag(value).over(Window.partitionBy(key).orderBy("_day", "_pos")))
+    return numbered.filter("_pos > 1").unionByName(borders.filter("_pos = 1")).drop("_last")
+
+
+def _with_carry(rows: DataFrame, key: str, aggregate, column: str) -> DataFrame:
+    """Add `_carry`: `aggregate` (a maximum or sum) of `column` over all earlier days of the key."""
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(key, "_day").agg(aggregate(column).alias("_total"))
+    return rows.join(days.select(key, "_day", aggregate("_total").over(earlier).alias("_carry")), [key, "_day"])
+
+
+def _with_reach(rows: DataFrame, key: str) -> DataFrame:
+    """Add `_reach`, the latest expiry of the key's rows before this one by effective and expiry date."""
+    own = Window.partitionBy(key, "_day").orderBy("expiry_date").rowsBetween(Window.unboundedPreceding, -1)
+    return _with_carry(rows, key, F.max, "expiry_date").withColumn(
+        "_reach", F.greatest("_carry", F.max("expiry_date").over(own)))
+
+
 def column_change_breakdown(hist: DataFrame, key: str = "customer_id",
                             tracked=TRACKED) -> DataFrame:
     """Per month of the later row, consecutive-version pairs and which tracked columns changed."""
-    rows = hist.filter(F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy(
-        *_sequence_order(rows, ["effective_date", "expiry_date", "load_timestamp"], key))
-    prev = {c: F.lag(c).over(w) for c in tracked}
-    has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    flagged = rows.select(
+    rows = _dated(hist, key)
+    order = _sequence_order(hist, ["effective_date", "expiry_date", "load_timestamp"], key)
+    flagged = _with_previous(rows, key, order, tracked).filter(F.col("_prev").isNotNull()).select(
         F.date_format("effective_date", "yyyy-MM").alias("month"),
-        has_prev.alias("_p"),
-        *[(~F.col(c).eqNullSafe(prev[c])).alias(f"_{c}") for c in tracked])
-    flagged = flagged.filter("_p")
+        *[(~F.col(c).eqNullSafe(F.col("_prev")[c])).alias(f"_{c}") for c in tracked])
     return flagged.groupBy("month").agg(
         F.count(F.lit(1)).alias("pairs"),
         *[F.count_if(F.col(f"_{c}")).alias(f"{c}_changes") for c in tracked])
@@ -80,18 +109,17 @@ def column_change_breakdown(hist: DataFrame, key: str = "customer_id",
 def collapse_redundant_versions(hist: DataFrame, key: str = "customer_id",
                                 tracked=TRACKED) -> DataFrame:
     """Merge back-to-back versions with equal tracked values into one version."""
-    rows = hist.filter(F.col(key).isNotNull())
-    order = _sequence_order(rows, ["effective_date", "expiry_date"], key)
-    w = Window.partitionBy(key).orderBy(*order)
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in tracked])
-    joins = same & (F.lag("expiry_date").over(w) == F.col("effective_date"))
-    starts = F.when(joins, 0).otherwise(1)
-    seq = rows.withColumn("_start", starts).withColumn(
-        "_pos", F.row_number().over(w)).withColumn(
-        "_grp", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    order = _sequence_order(hist, ["effective_date", "expiry_date"], key)
+    rows = _with_previous(_dated(hist, key), key, order, [*tracked, "expiry_date"])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_prev")[c]) for c in tracked])
+    joins = same & (F.col("_prev")["expiry_date"] == F.col("effective_date"))
+    own = Window.partitionBy(key, "_day").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    seq = _with_carry(rows.withColumn("_start", F.when(joins, 0).otherwise(1)), key, F.sum, "_start").withColumn(
+        "_grp", F.coalesce("_carry", F.lit(0)) + F.sum("_start").over(own))
     cols = [c for c in hist.columns]
-    first = F.min_by(F.struct(*cols), F.col("_pos"))
-    last = F.max_by(F.struct("expiry_date", "is_current"), F.col("_pos"))
+    place = F.struct("_day", "_pos")
+    first = F.min_by(F.struct(*cols), place)
+    last = F.max_by(F.struct("expiry_date", "is_current"), place)
     merged = seq.groupBy(key, "_grp").agg(first.alias("_f"), last.alias("_l"))
     out = merged.select(*[F.col(f"_l.{c}").alias(c) if c in ("expiry_date", "is_current")
                           else F.col(f"_f.{c}").alias(c) for c in cols])
@@ -102,8 +130,6 @@ def integrity_report(hist: DataFrame, key: str = "customer_id") -> DataFrame:
     """Row findings (OVERLAP, GAP, EMPTY, INVERTED, FLAG_MISMATCH), key findings
     (MULTI_OPEN, NO_OPEN) and one NULL_KEY row."""
     rows = hist.filter(F.col(key).isNotNull())
-    w = Window.partitionBy(key).orderBy("effective_date", "expiry_date")
-    reach = F.max("expiry_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
     eff, exp, cur = F.col("effective_date"), F.col("expiry_date"), F.col("is_current")
     findings = F.array(
         F.when(eff < F.col("_reach"), F.lit("OVERLAP")),
@@ -112,7 +138,7 @@ def integrity_report(hist: DataFrame, key: str = "customer_id") -> DataFrame:
         F.when(exp < eff, F.lit("INVERTED")),
         F.when(((cur == "Y") & (exp != F.lit(OPEN_EXPIRY))) | ((cur == "N") & (exp == F.lit(OPEN_EXPIRY))),
                F.lit("FLAG_MISMATCH")))
-    row_level = (rows.withColumn("_reach", reach)
+    row_level = (_with_reach(_dated(hist, key), key)
                  .select(key, F.explode(F.filter(findings, lambda f: f.isNotNull())).alias("finding"),
                          "effective_date", F.lit(1).cast("long").alias("rows")))
     per_key = rows.groupBy(key).agg(F.count_if(cur == "Y").alias("_open"),
@@ -139,18 +165,15 @@ def active_by_day(hist: DataFrame, key: str = "customer_id") -> DataFrame:
     touching intervals), so a key counts once per day; the islands become +1/-1
     events whose per-day sums are accumulated over the calendar.
     """
-    rows = hist.filter(F.col(key).isNotNull() & (F.col("effective_date") < F.col("expiry_date")))
-    w = Window.partitionBy(key).orderBy("effective_date", "expiry_date")
-    reach = F.max("expiry_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    islands = (rows.select(key, "effective_date", "expiry_date",
-                           F.when(reach.isNull() | (F.col("effective_date") > reach), 1)
-                           .otherwise(0).alias("_new"))
-               .withColumn("_isl", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy(key, "_isl").agg(F.min("effective_date").alias("s"),
-                                         F.max("expiry_date").alias("e")))
+    rows = _dated(hist.filter(F.col("effective_date") < F.col("expiry_date")), key)
+    # an island begins where nothing before reaches, and ends where the key's rows before the next one reach
+    opening = F.col("_reach").isNull() | (F.col("effective_date") > F.col("_reach"))
+    starts = _with_reach(rows, key).filter(opening).select(key, F.col("effective_date").alias("s"), "_reach")
+    ends = rows.groupBy(key).agg(F.max("expiry_date").alias("e"))
     span = hist.agg(F.min("effective_date").alias("lo"), F.max("effective_date").alias("hi"))
-    events = (islands.select(F.col("s").alias("day"), F.lit(1).alias("d"))
-              .unionByName(islands.select(F.col("e").alias("day"), F.lit(-1).alias("d")))
+    events = (starts.select(F.col("s").alias("day"), F.lit(1).alias("d"))
+              .unionByName(starts.filter("_reach IS NOT NULL").select(F.col("_reach").alias("day"), F.lit(-1).alias("d")))
+              .unionByName(ends.select(F.col("e").alias("day"), F.lit(-1).alias("d")))
               .groupBy("day").agg(F.sum("d").alias("d")))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     # islands start on or after the first day, so no event precedes the calendar;
