@@ -113,14 +113,13 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = _warehouse(spark, "stage_counts")
     b = bronze_stage(wh, _landing(spark, tables_dir), CUSTOMER, RUN)
     h = hub_stage(wh, CUSTOMER, RUN, PARITY)
-    reasons = (wh.reject.read().groupBy("reject_reason").count().collect())
-    by = {r["reject_reason"]: r["count"] for r in reasons}
+    by = h["reasons"]
     distinct = h["accepted"] + h["rejected"]
     rows = [
         ("landing_rows", b["input"]), ("bronze_rows", b["accepted"]),
         ("distinct_rows", distinct), ("accepted_rows", h["accepted"]),
-        ("rejected_rows", h["rejected"]), ("name_missing", by.get("NAME_MISSING", 0)),
-        ("email_missing", by.get("EMAIL_MISSING", 0)), ("key_only_missing", by.get(None, 0)),
+        ("rejected_rows", h["rejected"]), ("name_missing", by["NAME_MISSING"]),
+        ("email_missing", by["EMAIL_MISSING"]), ("key_only_missing", h["rejected"] - sum(by.values())),
         ("dropped_repeats", h["input"] - distinct),
     ]
     return spark.createDataFrame(rows, "metric string, value bigint")

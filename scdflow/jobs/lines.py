@@ -9,8 +9,9 @@ from scdflow.jobs.params import RUN
 from scdflow.operators.ingest import with_lineage
 from scdflow.operators.quality import split_safe
 from scdflow.operators.scd2 import merge_safe
+from scdflow.plans.pipeline import Warehouse, lines_stage
 from scdflow.sources import landing_lines as L
-from scdflow.sources import load_table
+from scdflow.sources import load_table, workspace
 from scdflow.spec import CUSTOMER
 
 
@@ -24,8 +25,10 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing lines that do not fit their file's header, with a reason."""
-    return L.malformed(_lines(spark, tables_dir))
+    """Landing lines that do not fit their file's header, with a reason; all others are landed in bronze."""
+    wh = Warehouse(spark, workspace(spark, "malformed_rows"))
+    lines_stage(wh, _lines(spark, tables_dir), CUSTOMER, RUN)
+    return wh.quarantine.read()
 
 
 def schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

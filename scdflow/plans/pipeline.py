@@ -26,6 +26,7 @@ from scdflow.operators.ingest import bronze_from_landing
 from scdflow.operators.mart import build_mart
 from scdflow.operators.quality import HubSplit, split_parity, split_safe
 from scdflow.operators.scd2 import merge_parity, merge_safe, open_versions
+from scdflow.sources.landing_lines import csv_scan, malformed
 from scdflow.sources.layers import Layer, together
 from scdflow.spec import CUSTOMER, PARITY, SAFE, EntitySpec, MergeOptions, RunContext
 
@@ -64,6 +65,10 @@ class Warehouse:
     def reject(self) -> Layer:
         return self.layer("reject")
 
+    @property
+    def quarantine(self) -> Layer:
+        return self.layer("quarantine")
+
     @property
     def mart(self) -> Layer:
         return self.layer("mart")
@@ -158,6 +163,23 @@ def bronze_stage(wh: Warehouse, landing: DataFrame, spec: EntitySpec, ctx: RunCo
     return run_stage(wh, f"{spec.name}_bronze", stage, wh.bronze, ctx, body)
 
 
+def lines_stage(wh: Warehouse, lines: DataFrame, spec: EntitySpec, ctx: RunContext) -> dict:
+    """Bronze from raw landing lines; those that don't fit their file's header go to the quarantine layer instead."""
+    def body(tag):
+        obs: dict = {}
+        with together() as drafts:
+            drafts.append(wh.quarantine.write(_observed(malformed(lines, spec.columns), "rejected", obs)))
+            bad = drafts[0].read().select("file_name", "line_no")
+            good = csv_scan(lines, spec.columns).join(bad, ["file_name", "line_no"], "left_anti")
+            drafts.append(wh.bronze.write(_observed(bronze_from_landing(good, spec, ctx), "accepted", obs), tag))
+            meta = _commit_counts(obs, {"duplicates": 0})()
+            c = meta["counts"]
+            c["input"] = c["accepted"] + c["rejected"]
+            drafts[-1].extra.update(meta)
+        return c
+    return run_stage(wh, f"{spec.name}_bronze", "bronze", wh.bronze, ctx, body)
+
+
 def hub_stage(wh: Warehouse, spec: EntitySpec, ctx: RunContext, options: MergeOptions) -> dict:
     """Validate bronze and open a version per accepted row; rejects get their own layer."""
     def body(tag):
@@ -167,11 +189,15 @@ def hub_stage(wh: Warehouse, spec: EntitySpec, ctx: RunContext, options: MergeOp
         with _cached(split, options), together() as drafts:
             rejects = _observed(split.rejects, "rejected", obs).withColumn(
                 REJECT_SLICE, F.lit(f"hub/{ctx.batch_id}"))
+            reasons = [reason for _, reason in spec.required]
+            for reason in reasons:
+                rejects = _observed(rejects, reason, obs, F.count_if(F.col("reject_reason") == reason))
             drafts.append(wh.reject.write_slice(rejects, REJECT_SLICE, f"hub/{ctx.batch_id}", reset=True))
             accepted = _observed(open_versions(split.accepted, ctx), "accepted", obs)
             drafts.append(wh.hub.write(accepted, tag))
             meta = _commit_counts(obs)()
             c = meta["counts"]
+            c["reasons"] = {reason: c.pop(reason) for reason in reasons}
             if options.unique_keys:
                 c["duplicates"] = c["input"] - _distinct_count(split)
             else:

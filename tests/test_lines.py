@@ -7,6 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from scdflow.jobs import lines as jobs
+from scdflow.jobs.params import RUN
+from scdflow.plans.pipeline import Warehouse, lines_stage
+from scdflow.sources import workspace
+from scdflow.spec import CUSTOMER
 
 STD = ["customer_id", "first_name", "last_name", "email", "phone", "load_date"]
 
@@ -83,6 +87,16 @@ def test_malformed_rows(spark, scale):
     assert Counter(tuple(r) for r in jobs.malformed_rows(spark, d).collect()) == Counter(bad)
 
 
+def test_only_well_formed_lines_reach_bronze(spark, scale):
+    d, (rows, bad, _) = scale
+    wh = Warehouse(spark, workspace(spark, "screened"))
+    counts = lines_stage(wh, spark.read.parquet(f"{d}/landing_lines.parquet"), CUSTOMER, RUN)
+    refused = {b[:2] for b in bad}
+    good = Counter((*r[2:], r[0]) for r in rows if r[:2] not in refused)
+    assert Counter(tuple(r) for r in wh.bronze.read().select(*CUSTOMER.columns, "source_file").collect()) == good
+    assert (counts["accepted"], counts["rejected"]) == (good.total(), len(bad))
+
+
 def test_schema_validation_statuses(spark, scale):
     d, (_, _, headers) = scale
     got = {(r["file_name"], r["column_name"]): (r["position"], r["status"])

@@ -83,3 +83,11 @@ def test_marker_is_never_seen_unfinished(spark, tmp_path):
     assert not fs.create_exclusive(spark, marker, "other")
     assert fs.read_text(spark, marker) == '{"rows": 1}'
     assert fs.list_names(spark, f"{tmp_path}/commits") == ["000000000001"]
+
+
+def test_stage_counts_match_the_layers(spark, small):
+    got = {r["metric"]: r["value"] for r in layers.stage_counts(spark, small).collect()}
+    rejects = Counter(r["reject_reason"] for r in layers.reject_rows(spark, small).collect())
+    assert (got["name_missing"], got["email_missing"], got["key_only_missing"]) == (
+        rejects["NAME_MISSING"], rejects["EMAIL_MISSING"], rejects[None])
+    assert got["accepted_rows"] == layers.hub_load(spark, small).count()
