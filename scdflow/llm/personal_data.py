@@ -23,7 +23,8 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-CANDIDATE = r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]{7,}+"
+#: A long word with a digit anywhere in it.
+CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
 #: Words that announce a private value.
 TELLING = ["token", "secret", "password", "passwd", "key", "apikey", "api_key", "auth", "credential", "login", "account", "iban",
            "card", "konto", "passwort", "clave", "cuenta", "compte", "carte"]

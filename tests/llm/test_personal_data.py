@@ -53,6 +53,18 @@ def test_learned_spans_and_masks(spark):
         assert r.masked == ('config token = "[SECRET]" ends' if r.doc_id % 2 else r.text)
 
 
+def test_secrets_with_a_late_digit(spark):
+    # All secrets here are made up: letters from a random generator, with the only digit near the end.
+    chance = np.random.default_rng(1)
+    word = lambda n: "".join(chance.choice(list("abcdefghijkmnopqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ"), n))
+    secrets = [word(n) + "7" + word(k) for n in (7, 12, 20) for k in (0, 1, 3) for _ in range(20)]
+    texts = [f'key="{s}" ends' for s in secrets] + [f"released part{i}00000 of version10000{i} today" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = with_private_spans(docs, train_spans(docs)).withColumn("masked", masked(F.col("text"), F.col("private_spans"))).collect()
+    for r in found:
+        assert r.masked == ('key="[SECRET]" ends' if r.doc_id < len(secrets) else r.text)
+
+
 def test_reliability_tells_good_labelers_from_bad():
     chance = np.random.default_rng(0)
     truth = chance.random(20_000) < 0.3
