@@ -23,12 +23,17 @@ def identify_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of least id from each group of similar ones. A document without an id goes only if its text repeats among those."""
-    groups = similar_documents.similar_documents(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return (docs.join(others, "doc_id", "left_anti").select(docs.columns)
-            .withColumn("same", F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-            .dropDuplicates(["doc_id", "same"]).drop("same"))
+    """Keep one document of each group of similar ones: that of least id, or one without an id if none has any.
+
+    Rows are told apart by id and text together, so different documents that share an id all stay.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    groups = similar_documents.similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    members = (keyed.select("row_key", "doc_id").distinct()
+               .join(groups.select(F.col("doc_id").alias("row_key"), "component_id").distinct(), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -26,6 +26,16 @@ def test_stages_on_made_up_rows(spark, small):
     assert texts[4] == ("write to [EMAIL] today please", 29) and texts[8] == ("a clean text", 12)
 
 
+def test_similar_rows_with_shared_or_missing_ids(spark, small):
+    # The documents are made up: different texts under one id, and near copies with and without ids.
+    text = lambda k: " ".join(f"{k}word{i % 97} and{i % 89}" for i in range(200))
+    rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("b") + " end"), (3, text("c")), (3, text("a") + " end"),
+            (None, text("d")), (None, text("d") + " end"), (None, text("c") + " end"), (4, text("e")), (None, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text.split("word")[0]) for r in corpus_pipeline.drop_similar(spark, docs, small).collect()]
+    assert sorted(left, key=str) == [(1, "a"), (1, "b"), (3, "c"), (4, "e"), (None, "d")]
+
+
 def test_run_packs_real_documents(spark, small, vocabulary):
     pieces = corpus_pipeline.run(spark, small).collect()
     texts = {r.doc_id: r.text for r in load_table(spark, small, "documents").collect()}
