@@ -10,8 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scdflow.llm import (decontamination, languages, packing, personal_data, quality_rules, repeated_passages, shards,
-                         similar_documents, token_counts)
+from scdflow.llm import (decontamination, filter_audit, languages, packing, personal_data, quality_rules, repeated_passages,
+                         secret_scan, shards, similar_documents, token_alignment, token_counts)
 from scdflow.sources import load_table
 
 
@@ -62,3 +62,19 @@ def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data.private_data_report(load_table(spark, tables_dir, "documents"))
+
+
+def document_alignment(spark: SparkSession, tables_dir: str, vocabulary_file: str | None = None, model_file: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a sentencepiece model align in every document."""
+    model = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.alignment_report(load_table(spark, tables_dir, "documents"), vocabulary(vocabulary_file), model)
+
+
+def filter_audit_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order, and each one's fair share."""
+    return filter_audit.corpus_filter_audit(load_table(spark, tables_dir, "documents"), load_table(spark, tables_dir, "labels"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets."""
+    return secret_scan.secrets_report(load_table(spark, tables_dir, "documents"))
