@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -31,7 +32,7 @@ STARTS = np.array(sorted(SCRIPT_STARTS))
 SCRIPT_AT = np.array([SCRIPTS.index(SCRIPT_STARTS[s]) for s in sorted(SCRIPT_STARTS)])
 BUCKETS = 1 << 16
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 RESULT = "lang_pred string, score double, language_spans array<struct<start:int,end:int,lang:string>>"
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))

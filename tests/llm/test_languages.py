@@ -49,11 +49,11 @@ def test_mixed_and_odd_texts(spark):
     learned = spark.createDataFrame([(english, "en"), (german, "de"), (russian, "ru"), (None, "en"), ("x", None)], "text string, lang string")
     model = train_languages(learned)
     assert model.languages == ["de", "en", "ru"]
-    texts = [english + german, None, "", " 12 !?", russian, "the " * 30_000, "привет мир", "ქართული ენა", "the", "the"]
+    texts = [english + german, None, "", " 12 !?", russian, "the " * 30_000, "привет мир", "ქართული ენა", "the", "the", "½ ² ① ⅷ 3"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id int, text string, score int")
     got = {r.doc_id: r for r in with_language(docs, model).collect()}
     assert [(s.start, s.end, s.lang) for s in got[0].language_spans] == [(0, len(english), "en"), (len(english), len(english + german), "de")]
-    assert [got[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and got[1].score == 0
+    assert [got[i].lang_pred for i in (1, 2, 3, 10)] == ["und"] * 4 and got[1].score == 0
     assert got[4].lang_pred == got[6].lang_pred == "ru" and got[4].score == 1
     assert got[5].lang_pred == got[8].lang_pred == got[9].lang_pred == "en" and got[7].lang_pred in model.languages
     assert with_language(docs.limit(0), model).count() == 0
