@@ -15,6 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from scdflow.llm.spans import bound, matches, running
+
 #: The fixed kinds in the order in which spans with one start are listed. The patterns start at the border of a
 #: run of characters or where the last match ended, and never step back, so long runs take linear time.
 PATTERNS = {
@@ -33,28 +35,6 @@ BLOCK = 64
 SPAN = "array<struct<start:int,place:int,end:int,kind:string>>"
 
 
-def running_totals(values: Column) -> Column:
-    """Sums of an array's values up to each place, in blocks, so that very long arrays don't take quadratic time."""
-    zero = F.lit(0).cast("long")
-    blocks = F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int"))
-    part = lambda b: F.slice(values, b * BLOCK + 1, BLOCK)
-    total = lambda a: F.aggregate(a, zero, lambda s, x: s + x)
-    bases = F.aggregate(F.transform(blocks, lambda b: total(part(b))), F.array(zero), lambda s, x: F.concat(s, F.array(F.element_at(s, -1) + x)))
-    inside = lambda b: F.transform(part(b), lambda _, i: total(F.slice(part(b), 1, i + 1)))
-    parts = F.zip_with(blocks, F.slice(bases, 1, F.size(blocks)), lambda b, base: F.transform(inside(b), lambda x: base + x))
-    return F.flatten(parts)
-
-
-def matches(text: Column, pattern: str, possible: Column) -> Column:
-    """Non-overlapping matches from the left as (start, end, value); only texts for which `possible` holds are searched."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    steps = F.zip_with(gaps, F.concat(F.array(F.lit("")), found), lambda gap, before: (F.length(gap) + F.length(before)).cast("long"))
-    spans = F.zip_with(found, F.slice(running_totals(steps), 1, F.size(found)), lambda value, start: F.struct(
-        start.cast("int").alias("start"), (start + F.length(value)).cast("int").alias("end"), value.alias("value")))
-    return F.when(possible & text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,value:string>>"))
-
-
 def passes_luhn(digits: Column) -> Column:
     """The checksum of card numbers: from the right, every second digit counts twice, by its digits."""
     backwards = F.reverse(digits)
@@ -79,7 +59,7 @@ def with_fixed_kinds(docs: DataFrame) -> DataFrame:
     """Add a column for each kind in PATTERNS with its valid matches."""
     text = F.coalesce("text", F.lit(""))
     possible = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
-    found = docs.withColumns({k: matches(text, p, possible.get(k, F.lit(True))) for k, p in PATTERNS.items()})
+    found = docs.withColumns({k: matches(text, p, possible.get(k)) for k, p in PATTERNS.items()})
     valid = lambda kind: F.filter(kind, lambda m: is_valid(kind, m.value))
     return found.withColumns({kind: valid(kind) for kind in PATTERNS})
 
@@ -90,7 +70,7 @@ def votes(candidate: Column) -> list[Column]:
     return [
         value.rlike("^[0-9a-f]{24,}$"),
         value.rlike("^[0-9]{12,19}$"),
-        value.rlike("[0-9].*[A-Za-z].*[0-9].*[A-Za-z].*[0-9]"),
+        value.rlike("^[^0-9]*+[0-9][^A-Za-z]*+[A-Za-z][^0-9]*+[0-9][^A-Za-z]*+[A-Za-z][^0-9]*+[0-9]"),
         before.rlike(r"(?:^|[^a-z])(?:" + "|".join(TELLING) + r")[^a-z]*$"),
         before.rlike("[=:#]\\s*[\"']?$"),
         F.length(value) >= 16,
@@ -100,16 +80,13 @@ def votes(candidate: Column) -> list[Column]:
 def with_candidates(docs: DataFrame) -> DataFrame:
     """Add `candidates`: long words with digits that are no valid card number, with all votes as one number."""
     text = F.coalesce("text", F.lit(""))
-    found = matches(text, CANDIDATE, F.lit(True))
-    cut = F.transform(F.filter(found, lambda m: ~is_valid("card", m.value)), lambda m: F.struct(
-        m.start.alias("start"), m.end.alias("end"), m.value.alias("value"),
-        F.substring(text, F.greatest(m.start - CONTEXT, F.lit(0)) + 1, F.least(m.start, F.lit(CONTEXT))).alias("before")))
+    found = F.filter(matches(text, CANDIDATE, context=CONTEXT), lambda m: ~is_valid("card", m.value))
 
     def voted(m: Column) -> Column:
         number = sum((v.cast("int") * (1 << i) for i, v in enumerate(votes(m))), F.lit(0))
         return F.struct(m.start.alias("start"), m.end.alias("end"), m.value.alias("value"), number.alias("votes"))
 
-    return docs.withColumn("candidates", F.transform(cut, voted))
+    return docs.withColumn("candidates", F.transform(found, voted))
 
 
 @dataclass(frozen=True)
@@ -183,15 +160,29 @@ def _span(match: Column, place: int, kind: Column) -> Column:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; overlapping spans count as one, named by the first."""
-    def step(s: Column, x: Column) -> Column:
-        piece = F.concat(F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit("["), F.upper(x["kind"]), F.lit("]"))
-        return F.when(x["start"] < s["at"], F.struct(F.greatest(s["at"], x["end"]).alias("at"), s["out"].alias("out"))).otherwise(
-            F.struct(x["end"].alias("at"), F.concat(s["out"], F.array(piece)).alias("out")))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    joined = F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    """The text with each span replaced by its kind in brackets; overlapping spans count as one, named by the first.
+
+    `spans` are in order of start. Many of them are cut from one piece of the text at a time, as finding a place takes
+    longer the further it is from the start.
+    """
+    def joined(spans: Column, reached: Column) -> Column:
+        """`reached` is the furthest end of all spans up to each one."""
+        before = lambda i: F.coalesce(F.get(reached, i - 1), F.lit(0))
+        first = F.filter(F.transform(spans, lambda s, i: F.struct(before(i).alias("at"), s["start"].alias("start"), s["kind"].alias("kind"))),
+                         lambda s: s["start"] >= s["at"])
+
+        def block(own: Column) -> Column:
+            base = F.get(own, F.lit(0))["at"]
+            piece = F.substring(text, base + 1, F.element_at(own, -1)["start"] - base)
+            return bound(piece, lambda p: F.array_join(F.transform(own, lambda s: F.concat(
+                F.substring(p, s["at"] - base + 1, s["start"] - s["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))), ""))
+
+        blocks = lambda all: F.transform(F.sequence(F.lit(0), F.floor((F.size(all) - 1) / BLOCK).cast("int")),
+                                         lambda b: bound(F.slice(all, b * BLOCK + 1, BLOCK), block))
+        return F.concat(F.array_join(bound(first, blocks), ""), F.substring(text, F.element_at(reached, -1) + 1, F.length(text)))
+
+    ends = lambda s: running(F.transform(s, lambda x: x["end"]), F.lit(0), lambda a, b: F.greatest(a, b))
+    return F.when(F.size(spans) > 0, bound(spans, lambda s: bound(ends(s), lambda reached: joined(s, reached)))).otherwise(text)
 
 
 def private_data_report(docs: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import hashlib
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from scdflow.llm.personal_data import estimate_reliability, masked, private_data_report, running_totals, train_spans, with_private_spans
+from scdflow.llm.personal_data import estimate_reliability, masked, private_data_report, train_spans, with_private_spans
+from scdflow.llm.spans import running_totals
 from scdflow.sources import load_table
 
 
@@ -79,3 +81,35 @@ def test_running_totals(spark):
     got = spark.range(1).select(*(running_totals(F.sequence(F.lit(1), F.lit(n))).alias(f"n{n}") for n in (1, 63, 64, 65, 1_000))).first()
     for n, values in zip((1, 63, 64, 65, 1_000), got):
         assert values == np.cumsum(np.arange(1, n + 1)).tolist()
+
+
+def test_masks_of_many_and_overlapping_spans(spark):
+    # The spans are random, so that some lie in others or touch.
+    chance = np.random.default_rng(3)
+    text = "".join(chance.choice(list("abcdé😀 \n"), 5_000))
+    rows = []
+    for i, n in enumerate((0, 1, 63, 64, 65, 700)):
+        starts = np.sort(chance.integers(0, 4_990, n))
+        rows.append((i, [(int(s), int(s + chance.integers(1, 12)), "ab"[int(s) % 2]) for s in starts]))
+    docs = spark.createDataFrame(rows, "doc_id int, spans array<struct<start:int,end:int,kind:string>>").withColumn("text", F.lit(text))
+    for r in docs.withColumn("masked", masked(F.col("text"), F.col("spans"))).collect():
+        out, at = "", 0
+        for s in r.spans:
+            if s.start >= at:
+                out += text[at:s.start] + f"[{s.kind.upper()}]"
+            at = max(at, s.end)
+        assert r.masked == out + text[at:]
+
+
+def test_time_grows_with_the_length_of_a_text(spark):
+    # A made-up log full of addresses and long words.
+    def seconds(n):
+        line = "mail ana.b@x-y.example from 10.0.0.1 key=Zx81Kq93Lm02Vb77 +49 30 1234567 part1000000\n"
+        docs = spark.createDataFrame([(1, line * n)], "doc_id int, text string")
+        began = time.monotonic()
+        found = with_private_spans(docs, train_spans(docs)).select(masked(F.col("text"), F.col("private_spans")).alias("masked")).first()
+        assert "ana.b" not in found.masked and found.masked.count("[EMAIL]") == n
+        return time.monotonic() - began
+
+    seconds(10)
+    assert seconds(12_000) < 8 * seconds(3_000) + 5  # a megabyte
