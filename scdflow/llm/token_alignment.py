@@ -94,9 +94,10 @@ class Aligned:
         ids = {}
         for i, b in zip(some, second.encode([texts[i] for i in some])):
             whole = " " + texts[i]
-            if second.joined(b) == whole.encode():
+            in_bytes = whole.encode()
+            if second.joined(b) == in_bytes:
                 a = first.encode(whole)
-                if first.lengths[a].sum() == len(whole.encode()):
+                if first.lengths[a].sum() == len(in_bytes):
                     ids[i] = a, b
         none = np.zeros(0, np.int64), []
         n_a, n_b = (np.array([len(ids.get(i, none)[k]) for i in range(len(texts))], np.int64) for k in (0, 1))
@@ -129,15 +130,21 @@ class Aligned:
         signs[place_b] = np.where(self.ends_b, ord(";"), ord(","))
         upto = self.upto_a + self.upto_b
         signs[upto[np.diff(upto, prepend=0) > 0] - 1] = 0
-        width = len(str(int(ids.max(initial=0))))
-        powers = 10 ** np.arange(width - 1, -1, -1)
-        out = np.zeros((len(ids), width + 1), np.uint8)
-        for k, power in enumerate(powers):  # digits before the first one stay 0, and go
-            out[:, k] = np.where((ids >= power) | (power == 1), ids // power % 10 + ord("0"), 0)
-        out[:, width] = signs
-        shown = out != 0
-        offsets = np.append(0, np.append(0, np.cumsum(shown.sum(1)))[upto]).astype(np.int32)
-        return pa.StringArray.from_buffers(len(upto), pa.py_buffer(offsets), pa.py_buffer(out[shown]))
+        digits, lengths = _decimals(int(ids.max(initial=0)) | 0xFFFF)
+        out = np.take(digits, ids, axis=0)
+        out[:, -1] = signs
+        offsets = np.append(0, np.append(0, np.cumsum(lengths[ids] + (signs != 0)))[upto]).astype(np.int32)
+        out = out.ravel()
+        return pa.StringArray.from_buffers(len(upto), pa.py_buffer(offsets), pa.py_buffer(out[out != 0]))
+
+
+@lru_cache(maxsize=2)
+def _decimals(largest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The decimal digits of each number up to the largest, after zero bytes and with one more at the end, and how many they are."""
+    width = len(str(largest)) + 1
+    texts = [str(i) for i in range(largest + 1)]
+    digits = np.frombuffer("".join(t.rjust(width - 1, "\0") + "\0" for t in texts).encode(), np.uint8).reshape(-1, width)
+    return digits, np.array(list(map(len, texts)), np.int64)
 
 
 class PairHash:
@@ -210,13 +217,6 @@ def _by_size(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start)
 
 
-def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(keys, return_inverse=True)
-    sums = np.zeros(len(distinct), np.int64)
-    np.add.at(sums, at, counts)
-    return distinct, sums
-
-
 def _sources(docs: DataFrame, vocabulary_file: str, model_file: str):
     with open(vocabulary_file, encoding="utf-8") as v, open(model_file, "rb") as m:
         return docs.sparkSession.sparkContext.broadcast((v.read(), m.read()))
@@ -227,14 +227,13 @@ def count_pairs(docs: DataFrame, vocabulary_file: str, model_file: str) -> PairC
     spark, files = docs.sparkSession, _sources(docs, vocabulary_file, model_file)
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, fresh = np.zeros(0, np.int64), np.zeros(0, np.int64), []
+        met_here: dict[int, int] = {}
         for part in chain.from_iterable(_by_size(b, 0) for b in batches):
-            fresh.append(Aligned(part.column(0).to_pylist(), *_tokenizers(*files.value)).pairs())
-            if sum(map(len, fresh)) > 4_000_000:
-                keys, counts = _summed(np.concatenate([keys, *fresh]), np.append(counts, np.ones(sum(map(len, fresh)), np.int64)))
-                fresh = []
-        keys, counts = _summed(np.concatenate([keys, *fresh]), np.append(counts, np.ones(sum(map(len, fresh)), np.int64)))
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["pair", "n"])
+            pairs = Aligned(part.column(0).to_pylist(), *_tokenizers(*files.value)).pairs()
+            values, counts = pc.value_counts(pa.array(pairs)).flatten()
+            for pair, n in zip(values.to_pylist(), counts.to_pylist()):
+                met_here[pair] = met_here.get(pair, 0) + n
+        yield pa.RecordBatch.from_arrays([pa.array(met_here.keys(), pa.int64()), pa.array(met_here.values(), pa.int64())], names=["pair", "n"])
 
     path = f"{spark.conf.get('spark.checkpoint.dir').rstrip('/')}/pairs-{uuid.uuid4().hex}"
     docs.select("text").mapInArrow(met, "pair long, n long").write.parquet(path)
@@ -283,7 +282,8 @@ def with_alignment(docs: DataFrame, counts: PairCounts, vocabulary_file: str, mo
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chain.from_iterable(_by_size(b, text) for b in batches):
             found, table = Aligned(part.column(text).to_pylist(), *_tokenizers(*files.value)), known.value
-            number = table.hash.numbers(found.pairs())
+            pairs = pa.array(found.pairs()).dictionary_encode()  # a pair that is met often is looked up once
+            number = table.hash.numbers(pairs.dictionary.to_numpy())[pairs.indices.to_numpy()]
             links = found.links_upto()
             own = lambda upto: np.diff(upto, prepend=0)
             of = lambda values: np.where(number >= 0, np.append(values, 0)[number], 0)
