@@ -47,7 +47,7 @@ def phone_status(phone: str | Column) -> Column:
 
 def rejected(spec: EntitySpec) -> Column:
     """A row lacks its key or one of the required columns."""
-    cols = [spec.key] + [c for c, _ in spec.required]
+    cols = [*spec.keys] + [c for c, _ in spec.required]
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
@@ -59,7 +59,7 @@ def reject_reason(spec: EntitySpec, options: MergeOptions) -> Column:
     """
     rules = list(spec.required)
     if options.key_missing_reason:
-        rules.append((spec.key, spec.key_reason))
+        rules += [(key, spec.key_reason) for key in spec.keys]
     expr = None
     for column, reason in rules:
         expr = (F.when(F.col(column).isNull(), F.lit(reason)) if expr is None

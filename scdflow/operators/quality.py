@@ -107,16 +107,18 @@ def split_parity(bronze: DataFrame, spec: EntitySpec) -> HubSplit:
 
 
 def split_safe(bronze: DataFrame, spec: EntitySpec, file_column: str = "source_file",
-               persist: bool = False) -> HubSplit:
+               persist: bool = False, within: tuple[str, ...] = ()) -> HubSplit:
     """Safe rules: cleanse, collapse exact repeats (counted), reject missing fields,
-    then keep the latest row per key and reject the others as DUPLICATE_KEY."""
+    then keep the latest row per key and reject the others as DUPLICATE_KEY.
+
+    ``within`` names columns that part the rows into feeds of their own."""
     cleansed = cleanse_columns(bronze, spec, True)
     collapsed = collapse_repeats(cleansed, "_copies").withColumn(
         "reject_reason", reject_reason(spec, _SAFE_REASONS))
     if persist:
         collapsed = collapsed.persist(StorageLevel.MEMORY_AND_DISK)
     valid = collapsed.filter(F.col("reject_reason").isNull()).drop("reject_reason", "_copies")
-    winners = latest_per_key(valid, spec.key, spec.order_column, file_column)
+    winners = latest_per_key(valid, [*within, *spec.keys], spec.order_column, file_column)
     # `valid` has no repeats: an anti join on whole rows is enough and spreads a hot key
     won = winners.select(*[F.col(c).alias(f"won_{c}") for c in valid.columns])
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"won_{c}")) for c in valid.columns])

@@ -16,6 +16,7 @@ Two merges:
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -107,30 +108,32 @@ def merge_safe(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContex
     every open row closes on the run date and the feed row opens.  Every other
     hub row is kept as it is.  ``feed`` carries the business columns plus
     ``source_file``; extra feed columns (schema evolution) are carried onto
-    opened rows and are NULL on rows taken over from the hub.  A run date
-    earlier than the effective date of a row it closes raises an error.
+    opened rows and are NULL on rows taken over from the hub.  Keys of several
+    columns are equal when all parts are; one with a NULL part matches nothing.
+    A run date earlier than the effective date of any open row raises an error.
 
     Plan: the open rows and the feed rows are tagged and unioned, and two
     window passes over the key (one hash exchange, shared) give every row its
     key's feed values and whether any open row differs.  Closed and NULL-key
     hub rows never enter the shuffle.
     """
-    key = spec.key
+    keys = spec.keys
     tracked = tracked or spec.tracked
     extra = [c for c in feed.columns if c not in spec.columns and c != "source_file"]
     hub_cols = list(hub.columns)
     feed_cols = list(feed.columns)
     out_cols = hub_cols + [c for c in extra if c not in hub_cols]
-    is_open = F.col("is_current").eqNullSafe("Y") & F.col(key).isNotNull()
+    keyed = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    is_open = F.col("is_current").eqNullSafe("Y") & keyed
     rest = hub.filter(~is_open)
     nulls_o = [F.lit(None).cast(hub.schema[c].dataType).alias(f"o_{c}") for c in hub_cols]
     nulls_n = [F.lit(None).cast(feed.schema[c].dataType).alias(f"n_{c}") for c in feed_cols]
-    old = hub.filter(is_open).select(F.col(key).alias("_k"), F.lit(True).alias("_o"),
+    old = hub.filter(is_open).select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.lit(True).alias("_o"),
                                      *[F.col(c).alias(f"o_{c}") for c in hub_cols], *nulls_n)
-    new = feed.filter(F.col(key).isNotNull()).select(
-        F.col(key).alias("_k"), F.lit(False).alias("_o"), *nulls_o,
+    new = feed.filter(keyed).select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.lit(False).alias("_o"), *nulls_o,
         *[F.col(c).alias(f"n_{c}") for c in feed_cols])
-    w = Window.partitionBy("_k")
+    w = Window.partitionBy(*[f"_k{i}" for i in range(len(keys))])
     u = old.unionByName(new).withColumns({
         "_nrow": F.max(F.when(~F.col("_o"), F.struct(*[F.col(f"n_{c}").alias(c) for c in tracked]))).over(w),
         "_has_o": F.max(F.col("_o").cast("int")).over(w)})
@@ -138,7 +141,7 @@ def merge_safe(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContex
     u = u.withColumn("_chg", F.max(F.when(F.col("_o") & F.col("_nrow").isNotNull() & differs, 1)
                                    .otherwise(0)).over(w))
     closing = F.col("_o") & (F.col("_chg") == 1)
-    early = F.col("_o") & (F.lit(ctx.run_date) < F.col("o_effective_date"))
+    early = F.lit(ctx.run_date) < F.col("o_effective_date")
     refused = F.raise_error(F.lit(f"run date {ctx.run_date} precedes an open version")).cast("date")
     opened = _opened_values({c: F.col(f"n_{c}") for c in spec.columns}, spec, ctx, F.col("n_source_file"))
 
@@ -156,6 +159,8 @@ def merge_safe(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContex
 
     keep = F.col("_o") | (F.col("_has_o") == 0) | (F.col("_chg") == 1)
     merged = u.filter(keep).select(*[value(c) for c in out_cols])
+    early = F.col("is_current").eqNullSafe("Y") & (F.lit(ctx.run_date) < F.col("effective_date"))
+    rest = rest.withColumn("expiry_date", F.when(early, refused).otherwise(F.col("expiry_date")))
     rest = rest.select(*hub_cols, *[F.lit(None).cast(feed.schema[c].dataType).alias(c)
                                     for c in extra if c not in hub_cols])
     return merged.unionByName(rest)

@@ -27,7 +27,7 @@ from scdflow.operators.mart import build_mart
 from scdflow.operators.quality import HubSplit, split_parity, split_safe
 from scdflow.operators.scd2 import merge_parity, merge_safe, open_versions
 from scdflow.sources.landing_lines import csv_scan, malformed
-from scdflow.sources.layers import Layer, together
+from scdflow.sources.layers import Draft, Layer, together
 from scdflow.spec import CUSTOMER, PARITY, SAFE, EntitySpec, MergeOptions, RunContext
 
 log = logging.getLogger("scdflow")
@@ -186,7 +186,7 @@ def hub_stage(wh: Warehouse, spec: EntitySpec, ctx: RunContext, options: MergeOp
         obs: dict = {}
         bronze = _observed(wh.bronze.read(), "input", obs)
         split = split_safe(bronze, spec) if options.unique_keys else split_parity(bronze, spec)
-        with _cached(split, options), together() as drafts:
+        with cached(split, options), together() as drafts:
             rejects = _observed(split.rejects, "rejected", obs).withColumn(
                 REJECT_SLICE, F.lit(f"hub/{ctx.batch_id}"))
             reasons = [reason for _, reason in spec.required]
@@ -208,7 +208,7 @@ def hub_stage(wh: Warehouse, spec: EntitySpec, ctx: RunContext, options: MergeOp
 
 
 @contextmanager
-def _cached(split: HubSplit, options: MergeOptions) -> Iterator[None]:
+def cached(split: HubSplit, options: MergeOptions) -> Iterator[None]:
     """Keep what both the rejects and the hub are derived from, so neither is worked out twice."""
     shared = [split.distinct, split.accepted] if options.unique_keys else [split.distinct]
     for df in shared:
@@ -225,6 +225,21 @@ def _distinct_count(split) -> int:
     return int(split.distinct.agg(F.count(F.lit(1))).first()[0])
 
 
+def merge_draft(wh: Warehouse, accepted: DataFrame, spec: EntitySpec, ctx: RunContext, tag: dict, obs: dict) -> Draft:
+    """Write the hub merged with an accepted, key-unique feed; the draft holds the counts of all observed tables."""
+    closed = ~F.col("is_current").eqNullSafe("Y")
+    before = wh.hub.current_manifest() if wh.hub.exists() else None
+    hub = wh.hub.read_changing() if before else wh.spark.createDataFrame([], open_versions(accepted, ctx).schema)
+    merged = _observed(merge_safe(hub, accepted, spec, ctx), "accepted", obs)
+    merged = _observed(merged, "closed", obs, F.count_if(closed))
+    closed_before = before.get("final_rows", 0) if before else 0
+    draft = wh.hub.write_changing(merged, closed, {**tag, "version_date": ctx.run_date.isoformat()})
+    meta = _commit_counts(obs)()
+    meta["counts"]["accepted"] += closed_before
+    draft.extra.update(meta, final_rows=closed_before + meta["counts"].pop("closed"))
+    return draft
+
+
 def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContext,
                 options: MergeOptions, run_key: str | None = None) -> dict:
     """Merge one feed into the hub.
@@ -252,20 +267,13 @@ def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContex
             bronze = _observed(bronze_from_landing(feed, spec, ctx), "input", obs)
             drafts.append(wh.bronze.write(bronze, {"stage": "bronze_incremental", "batch_id": ctx.batch_id}))
             split = split_safe(drafts[0].read(), spec)
-            with _cached(split, options):
+            with cached(split, options):
                 slice_name = f"merge/{run_key or ctx.batch_id}"
                 rejects = _observed(split.rejects, "rejected", obs).withColumn(REJECT_SLICE, F.lit(slice_name))
                 drafts.append(wh.reject.write_slice(rejects, REJECT_SLICE, slice_name))
-                closed = ~F.col("is_current").eqNullSafe("Y")
-                merged = _observed(merge_safe(wh.hub.read_changing(), split.accepted, spec, ctx), "accepted", obs)
-                merged = _observed(merged, "closed", obs, F.count_if(closed))
-                closed_before = wh.hub.current_manifest().get("final_rows", 0)
-                drafts.append(wh.hub.write_changing(merged, closed, tag))
-                meta = _commit_counts(obs)()
-                c = meta["counts"]
+                drafts.append(merge_draft(wh, split.accepted, spec, ctx, tag, obs))
+                c = drafts[-1].extra["counts"]
                 c["duplicates"] = c["input"] - _distinct_count(split)
-                c["accepted"] += closed_before
-                drafts[-1].extra.update(meta, final_rows=closed_before + c.pop("closed"))
         return c
     return run_stage(wh, f"{spec.name}_scd2", "merge", wh.hub, ctx, body, run_key)
 

@@ -24,6 +24,12 @@ def full_address(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toString())
 
 
+def path_in_store(spark: SparkSession, path: str) -> str:
+    """The path without its file system."""
+    fs, p = _path(spark, path)
+    return str(fs.makeQualified(p).toUri().getPath())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p))
@@ -36,6 +42,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file below a folder, as its path from there; names that start with '_' or '.' are left out."""
+    fs, root = _path(spark, path)
+    if not fs.exists(root):
+        return []
+    start = len(str(fs.makeQualified(root).toUri().getPath()).rstrip("/")) + 1
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        name = str(files.next().getPath().toUri().getPath())[start:]
+        if not any(step[0] in "_." for step in name.split("/")):
+            found.append(name)
+    return sorted(found)
+
+
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file only if it does not exist yet; False if it does.
 

@@ -22,19 +22,23 @@ keep their files and write only the rest.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scdflow.sources import fs
 
 _COMMITS = "_commits"
+_RUNS = "_runs"
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -61,7 +65,7 @@ class Draft:
     """A version written in full that readers don't see before its commit."""
 
     layer: Layer
-    part: str
+    part: str | None  # the folder written for this version, if any
     parts: list[str]
     schema: StructType
     base: int | None
@@ -74,7 +78,8 @@ class Draft:
         return self.layer.commit(self.parts, self.schema, self.base, self.extra)
 
     def discard(self) -> None:
-        fs.delete(self.layer.spark, f"{self.layer.path}/{self.part}")
+        if self.part:
+            fs.delete(self.layer.spark, f"{self.layer.path}/{self.part}")
 
 
 @contextmanager
@@ -106,12 +111,12 @@ class Layer:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def _manifest(self, version: int) -> dict:
+    def manifest(self, version: int) -> dict:
         return json.loads(fs.read_text(self.spark, f"{self.path}/{_COMMITS}/{version:012d}"))
 
     def current_manifest(self) -> dict | None:
         v = self.versions()
-        return self._manifest(v[-1]) if v else None
+        return self.manifest(v[-1]) if v else None
 
     def read(self) -> DataFrame:
         """The latest committed version."""
@@ -151,21 +156,34 @@ class Layer:
         manifest = {"parts": parts, "schema": json.loads(schema.json())}
         if extra:
             manifest.update(extra)
+        if base:  # a stop may have come between the last commit and its entry
+            self._enter_run(self.manifest(base), base)
         ok = fs.create_exclusive(self.spark, f"{self.path}/{_COMMITS}/{version:012d}",
                                  json.dumps(manifest))
         if not ok:
             raise RuntimeError(f"concurrent publish to {self.path}: version {version} taken")
+        self._enter_run(manifest, version)
         return version
 
+    def _run_entry(self, tag: dict) -> str:
+        run = json.dumps([tag.get(k) for k in ("stage", "batch_id", "run_key")])
+        return f"{self.path}/{_RUNS}/{hashlib.sha256(run.encode()).hexdigest()}"
+
+    def _enter_run(self, manifest: dict, version: int) -> None:
+        """Note which version a run committed, so that looking it up doesn't read all commits."""
+        if "batch_id" in manifest and not fs.exists(self.spark, self._run_entry(manifest)):
+            fs.create_exclusive(self.spark, self._run_entry(manifest), str(version))
+
     def manifests(self) -> list[dict]:
-        return [self._manifest(v) for v in self.versions()]
+        return [self.manifest(v) for v in self.versions()]
 
     def tagged(self, tag: dict) -> dict | None:
-        """The latest commit whose manifest carries every item of ``tag``."""
-        for m in reversed(self.manifests()):
-            if all(m.get(k) == v for k, v in tag.items()):
-                return m
-        return None
+        """The commit of the run that ``tag`` names by stage, batch id and run key."""
+        entry = self._run_entry(tag)
+        if fs.exists(self.spark, entry):
+            return self.manifest(int(fs.read_text(self.spark, entry)))
+        last = self.current_manifest()
+        return last if last and self._run_entry(last) == entry else None
 
     def publish(self, df: DataFrame, tag: dict | None = None, before_commit=None) -> int:
         """Replace the layer with ``df``; readers switch only after a complete write.
@@ -187,7 +205,7 @@ class Layer:
     def write_changing(self, df: DataFrame, final: Column, tag: dict | None = None) -> Draft:
         """Write ``df`` in place of the rows of :meth:`read_changing`; rows where ``final`` holds join the final ones."""
         base = self.versions()
-        before = self._manifest(base[-1]).get("final", []) if base else []
+        before = self.manifest(base[-1]).get("final", []) if base else []
         part = self._write_part(df.withColumn("final__", final), "final__")
         leaves = self._leaves(part, "final__")
         kept = before + [leaves[v] for v in ("true",) if v in leaves]
@@ -203,7 +221,7 @@ class Layer:
     def append(self, df: DataFrame) -> int:
         """Add ``df`` as a new part; earlier parts are never rewritten."""
         base = self.versions()
-        prev = self._manifest(base[-1]) if base else {"parts": []}
+        prev = self.manifest(base[-1]) if base else {"parts": []}
         part = self._write_part(df)
         return self.commit(prev["parts"] + [part], df.schema, base[-1] if base else None)
 
@@ -218,7 +236,7 @@ class Layer:
     def replace_partitions(self, df: DataFrame, column: str, values: list) -> int:
         """Replace the folders of ``values`` with ``df``'s rows; other folders stay as they are."""
         base = self.versions()
-        prev = self._manifest(base[-1])
+        prev = self.manifest(base[-1])
         part = self._write_part(df, partition_by=column)
         leaves = {k: v for k, v in prev["partitions"].items() if k not in {str(x) for x in values}}
         leaves.update(self._leaves(part, column))
@@ -233,6 +251,60 @@ class Layer:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def write_leaves(self, df: DataFrame, column: str) -> dict[str, str]:
+        """Write ``df`` as one folder per value of ``column``, to be put in versions later; returns value and folder."""
+        return self._leaves(self._write_part(df, column), column)
+
+    def with_slices(self, slices: dict[str, str | None], schema: StructType, tag: dict | None = None) -> Draft:
+        """A version in which the named slices are these folders, and those given as None are gone."""
+        base = self.versions()
+        held = {**(self.manifest(base[-1]).get("slices", {}) if base else {}), **slices}
+        held = {k: v for k, v in held.items() if v is not None}
+        return Draft(self, None, sorted(held.values()), schema, base[-1] if base else None, {"slices": held, **(tag or {})})
+
+    def files(self, parts: list[str], schema: StructType) -> list[str]:
+        """The data files of these parts, each as a part of its own."""
+        root = fs.full_address(self.spark, self.path).split(":", 1)[1].lstrip("/")
+        own = lambda f: f.split(root + "/", 1)[1] if f.split(":", 1)[1].lstrip("/").startswith(root + "/") else f
+        return sorted(own(f) for f in self.scan(parts, schema).inputFiles()) if parts else []
+
+    def files_with(self, parts: list[str], schema: StructType, matching: Column | DataFrame, on: tuple[str, ...]) -> set[str]:
+        """Those files of the parts that hold a row with a key of the table ``matching``, or for which the condition holds."""
+        if not parts:
+            return set()
+        rows = self.scan(parts, schema).withColumn("file__", F.input_file_name())
+        found = rows.join(matching, list(on), "left_semi") if isinstance(matching, DataFrame) else rows.filter(matching)
+        addresses = [r[0] for r in found.select("file__").distinct().collect()]
+        return set(self.files(addresses, schema))
+
+    def replace_keys(self, keys: DataFrame, on: tuple[str, ...], rows: DataFrame, final: Column, keep: set[str],
+                     tag: dict | None = None) -> Draft:
+        """A version with ``rows`` in place of all rows of these keys, outside the parts ``keep``.
+
+        Only files that hold such a row are written again; all others are taken over as they are.
+        """
+        version = self.versions()[-1]
+        m = self.manifest(version)
+        schema, was_final = StructType.fromJson(m["schema"]), set(m.get("final", []))
+        kept: dict[bool, list[str]] = {True: [p for p in m["parts"] if p in keep], False: []}
+        others: list[DataFrame] = []
+        for settled in (True, False):
+            parts = [p for p in m["parts"] if p not in keep and (p in was_final) == settled]
+            touched = self.files_with(parts, schema, keys, on)
+            kept[settled] += [f for f in self.files(parts, schema) if f not in touched]
+            if touched:
+                others.append(self.scan(sorted(touched), schema).join(keys, list(on), "left_anti"))
+        fresh = reduce(DataFrame.unionByName, [rows, *others]).select(*schema.names)
+        part = self._write_part(fresh.withColumn("final__", final), "final__")
+        leaves = self._leaves(part, "final__")
+        done = kept[True] + [p for v, p in leaves.items() if v == "true"]
+        rest = kept[False] + [p for v, p in leaves.items() if v != "true"]
+        return Draft(self, part, done + rest, schema, version, {**(tag or {}), "final": done})
+
+    def slices(self) -> dict[str, str]:
+        m = self.current_manifest()
+        return m.get("slices", {}) if m else {}
+
     def _leaves(self, part: str, column: str) -> dict:
         names = fs.list_names(self.spark, f"{self.path}/{part}")
         return {n.split("=", 1)[1]: f"{part}/{n}" for n in names if n.startswith(column + "=")}
@@ -249,7 +321,7 @@ class Layer:
         the manifest and leaves every other slice's files untouched.
         """
         base = self.versions()
-        prev = self._manifest(base[-1]) if base and not reset else {"parts": [], "slices": {}}
+        prev = self.manifest(base[-1]) if base and not reset else {"parts": [], "slices": {}}
         slices = dict(prev.get("slices", {}))
         part = self._write_part(df)
         slices[slice_value] = part

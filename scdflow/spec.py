@@ -55,12 +55,13 @@ class EntitySpec:
 
     ``required`` lists (column, reason) in priority order: the first missing
     column names the reject reason.  ``key_reason`` is used for a missing key
-    when the options ask for it.  ``order_column`` is the business date used to
+    when the options ask for it.  ``key`` is one column or several that identify
+    the entity together; a row that lacks any of them has no key.  ``order_column`` is the business date used to
     choose the latest row of a key; ``file_column`` breaks its ties.
     """
 
     name: str
-    key: str
+    key: str | tuple[str, ...]
     columns: tuple[str, ...]
     tracked: tuple[str, ...]
     required: tuple[tuple[str, str], ...] = ()
@@ -68,6 +69,10 @@ class EntitySpec:
     order_column: str | None = None
     parity_tracked: tuple[str, ...] = ()
 
+    @property
+    def keys(self) -> tuple[str, ...]:
+        return (self.key,) if isinstance(self.key, str) else tuple(self.key)
+
     def tracked_for(self, options: MergeOptions) -> tuple[str, ...]:
         if options.tracked_all or not self.parity_tracked:
             return self.tracked
@@ -87,6 +92,16 @@ CUSTOMER = EntitySpec(
     parity_tracked=("phone",),
 )
 
+# every email address of a customer as an entity of its own
+CONTACT = EntitySpec(
+    name="contact",
+    key=("customer_id", "email"),
+    columns=CUSTOMER.columns,
+    tracked=("first_name", "last_name", "phone"),
+    required=CUSTOMER.required,
+    order_column="load_date",
+)
+
 LINEAGE_COLUMNS = ("source_file", "load_timestamp", "batch_id")
 VERSION_COLUMNS = ("effective_date", "expiry_date", "is_current")
 
