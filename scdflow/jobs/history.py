@@ -268,3 +268,21 @@ SELECT u.customer_id,
             ELSE CAST([] AS VARCHAR[]) END AS changed_columns
 FROM u LEFT JOIN h ON h.customer_id = u.customer_id LEFT JOIN d ON d.customer_id = u.customer_id
 """
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each starting month are still active in every later month."""
+    return H.cohorts(_hist(spark, tables_dir))
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH h AS (SELECT * FROM customer_history WHERE customer_id IS NOT NULL),
+started AS (SELECT customer_id, date_trunc('month', min(effective_date)) AS cohort FROM h GROUP BY 1),
+months AS (SELECT unnest(generate_series((SELECT min(cohort) FROM started), (SELECT max(effective_date) FROM h), INTERVAL 1 MONTH)) AS m),
+sizes AS (SELECT cohort, count(*) AS n FROM started GROUP BY 1),
+active AS (SELECT cohort, m, count(DISTINCT customer_id) AS n FROM h JOIN started USING (customer_id)
+           JOIN months ON effective_date <= last_day(m) AND last_day(m) < expiry_date GROUP BY 1, 2)
+SELECT strftime(s.cohort, '%Y-%m') AS cohort, strftime(m, '%Y-%m') AS month, s.n AS cohort_size, coalesce(a.n, 0) AS active,
+       coalesce(a.n, 0) / s.n AS active_share
+FROM sizes s JOIN months ON m >= s.cohort LEFT JOIN active a USING (cohort, m)
+"""

@@ -27,7 +27,7 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, workspace(spark, job))
 
 
-def _seeded(spark, tables_dir, job: str) -> Warehouse:
+def seeded(spark, tables_dir, job: str) -> Warehouse:
     """A warehouse whose hub starts as the stored customer history."""
     wh = _warehouse(spark, job)
     wh.hub.adopt(f"{tables_dir.rstrip('/')}/customer_history.parquet", {"stage": "seed"})
@@ -67,21 +67,21 @@ def hub_load_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classic merge of the raw feed into the stored history; returns the new hub."""
-    wh = _seeded(spark, tables_dir, "scd2_merge")
+    wh = seeded(spark, tables_dir, "scd2_merge")
     merge_stage(wh, _landing(spark, tables_dir), CUSTOMER, RUN, PARITY)
     return wh.hub.read()
 
 
 def scd2_merge_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Safe merge of the cleansed, key-unique feed into the stored history."""
-    wh = _seeded(spark, tables_dir, "scd2_merge_safe")
+    wh = seeded(spark, tables_dir, "scd2_merge_safe")
     merge_stage(wh, _landing(spark, tables_dir), CUSTOMER, RUN, SAFE)
     return wh.hub.read()
 
 
 def mart_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reporting mart of the stored history's current rows, published through staging."""
-    wh = _seeded(spark, tables_dir, "mart_build")
+    wh = seeded(spark, tables_dir, "mart_build")
     mart_stage(wh, CUSTOMER, RUN)
     return wh.mart.read()
 

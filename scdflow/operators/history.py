@@ -225,3 +225,30 @@ def classify_feed(feed: DataFrame, hist: DataFrame, key: str = "customer_id",
     return j.select(key, cls.alias("change_class"),
                     F.when(cls == "CHANGED", cols).otherwise(F.array().cast("array<string>"))
                     .alias("changed_columns"))
+
+
+def cohorts(hist: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Per starting month and later month: how many of the cohort's keys are valid on the month's last day.
+
+    A key's versions become ranges of months, and overlapping ranges one. Only where a range begins or ends does a
+    cohort's number change, so running sums over the months of a cohort give it, without a row per key and month.
+    """
+    month = lambda c: (F.year(c) * 12 + F.month(c) - 1)
+    rows = hist.filter(F.col(key).isNotNull())
+    last = rows.agg(F.max(month("effective_date")).alias("m")).first()["m"]
+    started = rows.groupBy(key).agg(F.min(month("effective_date")).alias("cohort"))
+    # the last day of a month is valid from the month of the effective date up to the month before the expiry date
+    ranges = (rows.select(key, month("effective_date").alias("low"), F.least(month("expiry_date") - 1, F.lit(last)).alias("high"))
+              .filter("low <= high").distinct())
+    in_order = Window.partitionBy(key).orderBy("low", "high")
+    reached = F.max("high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = ranges.select(key, F.greatest("low", F.coalesce(reached + 1, F.col("low"))).alias("low"), "high").filter("low <= high")
+    steps = fresh.join(started, key).select("cohort", F.explode(F.array(
+        F.struct(F.col("low").alias("month"), F.lit(1).alias("change")), F.struct((F.col("high") + 1).alias("month"), F.lit(-1).alias("change")))).alias("s"))
+    sizes = started.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    grid = sizes.withColumn("month", F.explode(F.sequence("cohort", F.lit(last)))) if last is not None else sizes.withColumn("month", F.col("cohort"))
+    changes = steps.groupBy("cohort", "s.month").agg(F.sum("s.change").alias("change"))
+    active = F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("cohort").orderBy("month"))
+    text = lambda c: F.format_string("%04d-%02d", F.floor(F.col(c) / 12), F.col(c) % 12 + 1)
+    return grid.join(changes, ["cohort", "month"], "left").withColumn("active", active).select(
+        text("cohort").alias("cohort"), text("month").alias("month"), "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("active_share"))

@@ -53,7 +53,7 @@ def collapse_repeats(df: DataFrame, copies: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
 
 
-def _null_last(c: str) -> list[Column]:
+def null_last(c: str) -> list[Column]:
     return [F.col(c).isNull().alias(f"{c}__null"), F.col(c).alias(c)]
 
 
@@ -70,7 +70,7 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_column: str | None
     keys = [key] if isinstance(key, str) else list(key)
     head = [c for c in (order_column, file_column) if c]
     rest = [c for c in df.columns if c not in (*keys, *head) and c != weight]
-    tie = F.struct(*[x for c in rest for x in _null_last(c)])
+    tie = F.struct(*[x for c in rest for x in null_last(c)])
     n = F.sum(weight) if weight else F.count(F.lit(1))
     g1 = df.groupBy(*keys, *head).agg(F.min(tie).alias("_tie"), n.alias("_n"))
     g2 = g1.groupBy(*keys).agg(F.max(F.struct(*head, "_tie")).alias("_w"), F.sum("_n").alias("_n"))
