@@ -27,10 +27,11 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
     return Warehouse(spark, workspace(spark, job))
 
 
-def seeded(spark, tables_dir, job: str) -> Warehouse:
-    """A warehouse whose hub starts as the stored customer history."""
+def seeded(spark, tables_dir, job: str, day=None) -> Warehouse:
+    """A warehouse whose hub starts as the stored customer history, a version of the given day."""
     wh = _warehouse(spark, job)
-    wh.hub.adopt(f"{tables_dir.rstrip('/')}/customer_history.parquet", {"stage": "seed"})
+    dated = {"version_date": day.isoformat()} if day else {}
+    wh.hub.adopt(f"{tables_dir.rstrip('/')}/customer_history.parquet", {"stage": "seed", **dated})
     return wh
 
 

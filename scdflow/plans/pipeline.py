@@ -104,7 +104,7 @@ def run_stage(wh: Warehouse, job: str, stage: str, commit_layer: Layer, ctx: Run
     with ``tag``, and returns the counts.  If a commit with this tag already
     exists the stage is not run again; its audit row is written if missing.
     """
-    tag = {"stage": stage, "batch_id": ctx.batch_id}
+    tag = {"stage": stage, "batch_id": ctx.batch_id, "version_date": ctx.run_date.isoformat()}
     if run_key:
         tag["run_key"] = run_key
     done = commit_layer.tagged(tag) if commit_layer.exists() else None
@@ -233,7 +233,7 @@ def merge_draft(wh: Warehouse, accepted: DataFrame, spec: EntitySpec, ctx: RunCo
     merged = _observed(merge_safe(hub, accepted, spec, ctx), "accepted", obs)
     merged = _observed(merged, "closed", obs, F.count_if(closed))
     closed_before = before.get("final_rows", 0) if before else 0
-    draft = wh.hub.write_changing(merged, closed, {**tag, "version_date": ctx.run_date.isoformat()})
+    draft = wh.hub.write_changing(merged, closed, tag)
     meta = _commit_counts(obs)()
     meta["counts"]["accepted"] += closed_before
     draft.extra.update(meta, final_rows=closed_before + meta["counts"].pop("closed"))

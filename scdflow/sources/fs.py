@@ -97,6 +97,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+_made: set[str] = set()
+
+
+def note_made(path: str) -> None:
+    """Remember a folder that this process wrote; only such folders are ever removed."""
+    _made.add(path)
+
+
+def made_here(path: str) -> bool:
+    steps = path.split("/")
+    return any("/".join(steps[:i]) in _made for i in range(1, len(steps) + 1))
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a path this library created in the current run."""
     fs, p = _path(spark, path)

@@ -26,7 +26,7 @@ import hashlib
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
@@ -39,6 +39,7 @@ from scdflow.sources import fs
 
 _COMMITS = "_commits"
 _RUNS = "_runs"
+_RETIRED = "_retired"
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -60,6 +61,11 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "scdflow", *parts, uuid.uuid4().hex[:12]])
 
 
+def _all(groups: dict[object, list[str]]) -> list[str]:
+    """The parts of all groups."""
+    return sorted(p for parts in groups.values() for p in parts)
+
+
 @dataclass
 class Draft:
     """A version written in full that readers don't see before its commit."""
@@ -105,8 +111,10 @@ class Layer:
 
     # ---------------------------------------------------------------- reading
     def versions(self) -> list[int]:
+        """The versions that can be read, in order; retired ones can't."""
+        retired = set(fs.list_names(self.spark, f"{self.path}/{_RETIRED}"))
         return sorted(int(n) for n in fs.list_names(self.spark, f"{self.path}/{_COMMITS}")
-                      if n.isdigit())
+                      if n.isdigit() and n not in retired)
 
     def exists(self) -> bool:
         return bool(self.versions())
@@ -125,6 +133,10 @@ class Layer:
             raise FileNotFoundError(f"no committed version in {self.path}")
         return self.scan(manifest["parts"], StructType.fromJson(manifest["schema"]))
 
+    def read_version(self, version: int) -> DataFrame:
+        m = self.manifest(version)
+        return self.scan(m["parts"], StructType.fromJson(m["schema"]))
+
     def read_changing(self) -> DataFrame:
         """The latest committed version without its final rows."""
         m = self.current_manifest()
@@ -140,6 +152,7 @@ class Layer:
     # ---------------------------------------------------------------- writing
     def _write_part(self, df: DataFrame, partition_by: str | None = None) -> str:
         part = f"part-{uuid.uuid4().hex}"
+        fs.note_made(f"{self.path}/{part}")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -258,24 +271,30 @@ class Layer:
     def with_slices(self, slices: dict[str, str | None], schema: StructType, tag: dict | None = None) -> Draft:
         """A version in which the named slices are these folders, and those given as None are gone."""
         base = self.versions()
-        held = {**(self.manifest(base[-1]).get("slices", {}) if base else {}), **slices}
-        held = {k: v for k, v in held.items() if v is not None}
-        return Draft(self, None, sorted(held.values()), schema, base[-1] if base else None, {"slices": held, **(tag or {})})
+        held = {**self.slices(), **{k: [v] if v else [] for k, v in slices.items()}}
+        held = {k: v for k, v in held.items() if v}
+        return Draft(self, None, _all(held), schema, base[-1] if base else None, {"slices": held, **(tag or {})})
 
     def files(self, parts: list[str], schema: StructType) -> list[str]:
         """The data files of these parts, each as a part of its own."""
-        root = fs.full_address(self.spark, self.path).split(":", 1)[1].lstrip("/")
-        own = lambda f: f.split(root + "/", 1)[1] if f.split(":", 1)[1].lstrip("/").startswith(root + "/") else f
-        return sorted(own(f) for f in self.scan(parts, schema).inputFiles()) if parts else []
-
-    def files_with(self, parts: list[str], schema: StructType, matching: Column | DataFrame, on: tuple[str, ...]) -> set[str]:
-        """Those files of the parts that hold a row with a key of the table ``matching``, or for which the condition holds."""
+        if not parts:
+            return []
+        start = f"{fs.path_in_store(self.spark, self.path)}/"
+        own = lambda f: f.split(start, 1)[1] if start in f else f
+        return sorted(own(f) for f in self.scan(parts, schema).inputFiles())
+
+    def _own_name(self, address: Column) -> Column:
+        """The part that :meth:`files` gives for a file's address."""
+        start = f"{fs.path_in_store(self.spark, self.path)}/"
+        at = F.instr(address, start)
+        return F.when(at > 0, F.substring(address, at + F.lit(len(start)), F.length(address))).otherwise(address)
+
+    def files_with(self, parts: list[str], schema: StructType, pick: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Those files of the parts of which ``pick`` takes a row."""
         if not parts:
             return set()
-        rows = self.scan(parts, schema).withColumn("file__", F.input_file_name())
-        found = rows.join(matching, list(on), "left_semi") if isinstance(matching, DataFrame) else rows.filter(matching)
-        addresses = [r[0] for r in found.select("file__").distinct().collect()]
-        return set(self.files(addresses, schema))
+        rows = self.scan(parts, schema).withColumn("file__", self._own_name(F.input_file_name()))
+        return {r[0] for r in pick(rows).select("file__").distinct().collect()}
 
     def replace_keys(self, keys: DataFrame, on: tuple[str, ...], rows: DataFrame, final: Column, keep: set[str],
                      tag: dict | None = None) -> Draft:
@@ -290,7 +309,7 @@ class Layer:
         others: list[DataFrame] = []
         for settled in (True, False):
             parts = [p for p in m["parts"] if p not in keep and (p in was_final) == settled]
-            touched = self.files_with(parts, schema, keys, on)
+            touched = self.files_with(parts, schema, lambda rows: rows.join(keys, list(on), "left_semi"))
             kept[settled] += [f for f in self.files(parts, schema) if f not in touched]
             if touched:
                 others.append(self.scan(sorted(touched), schema).join(keys, list(on), "left_anti"))
@@ -301,9 +320,67 @@ class Layer:
         rest = kept[False] + [p for v, p in leaves.items() if v != "true"]
         return Draft(self, part, done + rest, schema, version, {**(tag or {}), "final": done})
 
-    def slices(self) -> dict[str, str]:
+    def slices(self) -> dict[str, list[str]]:
+        """The parts of each slice of the current version."""
         m = self.current_manifest()
-        return m.get("slices", {}) if m else {}
+        return dict(m.get("slices", {})) if m else {}
+
+    # ---------------------------------------------------------------- removal
+    def retire(self, versions: list[int]) -> list[str]:
+        """Make old versions unreadable, then remove the data that no other version uses; returns what :meth:`sweep` leaves.
+
+        What a retired version consisted of stays on record, so after a stop the removal can be run again.
+        """
+        for v in versions:
+            fs.create_exclusive(self.spark, f"{self.path}/{_RETIRED}/{v:012d}", "")
+        return self.sweep()
+
+    def sweep(self) -> list[str]:
+        """Remove data of retired versions alone, as far as this process wrote it; returns the paths of the rest, for an operator to remove."""
+        readable, left = self.versions(), []
+        live = {p for v in readable for p in self.manifest(v)["parts"]}
+        gone = {p for n in fs.list_names(self.spark, f"{self.path}/{_RETIRED}") for p in self.manifest(int(n))["parts"] if ":/" not in p} - live
+        for folder in sorted({p.split("/")[0] for p in gone}):
+            used = {p for p in live if p.split("/")[0] == folder}
+            stale = [folder] if not used else [f"{folder}/{f}" for f in fs.list_files(self.spark, f"{self.path}/{folder}")
+                                               if not any(f"{folder}/{f}" == p or f"{folder}/{f}".startswith(p + "/") for p in used)]
+            for path in (f"{self.path}/{p}" for p in stale):
+                if fs.made_here(path):
+                    fs.delete(self.spark, path)
+                elif fs.exists(self.spark, path):
+                    left.append(path)
+        return left
+
+    def erase(self, holds: Callable[[DataFrame, str], DataFrame], tag: dict | None = None) -> tuple[int, list[str]]:
+        """Remove rows from every version; returns how many the current one lost, and what :meth:`sweep` leaves.
+
+        ``holds(rows, how)`` joins rows with those to erase, ``how`` being ``left_semi`` or ``left_anti``. Only files that hold
+        such a row are written again, without it. Older versions with such a file are retired.
+        """
+        *older, version = self.versions()
+        m = self.manifest(version)
+        schema, n = StructType.fromJson(m["schema"]), 0
+        touched = self.files_with(m["parts"], schema, lambda rows: holds(rows, "left_semi"))
+        if touched:
+            n = holds(self.scan(sorted(touched), schema), "left_semi").count()
+            groups = {("slice", k): v for k, v in m.get("slices", {}).items()} or {
+                ("final", ""): [p for p in m["parts"] if p in set(m.get("final", []))], ("rest", ""): [p for p in m["parts"] if p not in set(m.get("final", []))]}
+            files = {g: self.files(parts, schema) for g, parts in groups.items()}
+            group_of = self.spark.createDataFrame([(f, i) for i, g in enumerate(files) for f in files[g] if f in touched], "file__ string, group__ int")
+            rows = self.scan(sorted(touched), schema).withColumn("file__", self._own_name(F.input_file_name()))
+            part = self._write_part(holds(rows, "left_anti").join(F.broadcast(group_of), "file__").select(*schema.names, "group__"), "group__")
+            leaves = self._leaves(part, "group__")
+            now = {g: [f for f in files[g] if f not in touched] + [leaves[str(i)] for i in range(len(files)) if i == k and str(i) in leaves]
+                   for k, g in enumerate(files)}
+            extra = {k: v for k, v in m.items() if k not in ("parts", "schema", "partitions", "stage", "batch_id", "run_key")} | (tag or {})
+            if "slices" in m:
+                extra["slices"] = {name: parts for (_, name), parts in now.items() if parts}
+            elif "final" in m:
+                extra["final"] = now["final", ""]
+            self.commit(_all(now), schema, version, extra)
+            older.append(version)
+        held = lambda v: self.files_with(self.manifest(v)["parts"], StructType.fromJson(self.manifest(v)["schema"]), lambda rows: holds(rows, "left_semi"))
+        return n, self.retire([v for v in older if held(v)])
 
     def _leaves(self, part: str, column: str) -> dict:
         names = fs.list_names(self.spark, f"{self.path}/{part}")
@@ -321,9 +398,8 @@ class Layer:
         the manifest and leaves every other slice's files untouched.
         """
         base = self.versions()
-        prev = self.manifest(base[-1]) if base and not reset else {"parts": [], "slices": {}}
-        slices = dict(prev.get("slices", {}))
+        slices = {} if reset else self.slices()
         part = self._write_part(df)
-        slices[slice_value] = part
+        slices[slice_value] = [part]
         extra = {"slices": slices, "slice_column": slice_column, **(tag or {})}
-        return Draft(self, part, sorted(slices.values()), df.schema, base[-1] if base else None, extra)
+        return Draft(self, part, _all(slices), df.schema, base[-1] if base else None, extra)
