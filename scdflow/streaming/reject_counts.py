@@ -1,15 +1,18 @@
 """Accepted and rejected feed rows per business date in a stream, dropping late rows.
 
 The watermark of a file is the greatest event date of all earlier files minus
-seven days; rows dated before it are late and dropped.  Both the running
-maximum and the counts are small tables (one row, and one row per date and
-outcome) kept as published layers, updated once per micro-batch (one file);
-a replayed micro-batch is recognised by its epoch and skipped.
+seven days; rows dated before it are late and dropped.  So once the watermark
+has passed a date, its counts are final: they are appended to the layer of
+final counts, once, and leave the small table of open dates.  Open counts and
+the running maximum are published per micro-batch (one file) with its epoch; a
+replayed micro-batch is recognised by it, or writes the same final counts again
+in their own slice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +26,45 @@ LATENESS = dt.timedelta(days=7)
 COUNTS = "event_date date, outcome string, rows bigint"
 
 
-def _count_batch(counts: Layer):
+@dataclass(frozen=True)
+class RejectCounts:
+    """Counts that can't change any more, and those of dates that the watermark hasn't passed."""
+
+    final: Layer
+    open: Layer
+
+    def read(self) -> DataFrame:
+        """Both kinds together: each date's counts as far as the stream has come."""
+        layers = [layer.read().select("event_date", "outcome", "rows") for layer in (self.final, self.open) if layer.exists()]
+        return layers[0].unionByName(layers[1]) if len(layers) == 2 else layers[0]
+
+
+def _count_batch(counts: RejectCounts):
     def handle(batch: DataFrame, epoch: int) -> None:
-        m = counts.current_manifest()
+        m = counts.open.current_manifest()
         if m is not None and m.get("epoch", -1) >= epoch:
             return
         high = m.get("max_event") if m else None
         judged = cleanse_feed(batch).select(
             strict_iso_date("load_date").alias("event_date"),
             F.coalesce("reject_reason", F.lit("ACCEPTED")).alias("outcome")).filter("event_date is not null")
+        new_high = judged.agg(F.max("event_date")).first()[0]
         if high is not None:
             judged = judged.filter(F.col("event_date") >= F.lit(dt.date.fromisoformat(high) - LATENESS))
-        new_high = batch.select(F.max(strict_iso_date(F.trim("load_date")))).first()[0]
         top = max([d for d in (dt.date.fromisoformat(high) if high else None, new_high) if d], default=None)
-        prev = counts.read() if m is not None else batch.sparkSession.createDataFrame([], COUNTS)
+        prev = counts.open.read() if m is not None else batch.sparkSession.createDataFrame([], COUNTS)
         merged = (prev.unionByName(judged.groupBy("event_date", "outcome").agg(F.count(F.lit(1)).alias("rows")))
-                  .groupBy("event_date", "outcome").agg(F.sum("rows").cast("long").alias("rows")))
-        counts.publish(merged.coalesce(1), {"epoch": epoch, "max_event": top.isoformat() if top else high})
+                  .groupBy("event_date", "outcome").agg(F.sum("rows").cast("long").alias("rows"))).coalesce(1).persist()
+        passed = F.col("event_date") < F.lit(top - LATENESS if top else None).cast("date")
+        closed = merged.filter(passed)
+        if not closed.isEmpty():
+            counts.final.replace_slice(closed, "epoch", str(epoch))
+        counts.open.publish(merged.filter(~F.coalesce(passed, F.lit(False))), {"epoch": epoch, "max_event": top.isoformat() if top else high})
+        merged.unpersist()
     return handle
 
 
-def reject_count_stream(spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint: str) -> DataFrame:
-    counts = Layer(spark, counts_dir)
+def reject_count_stream(spark: SparkSession, landing_dir: str, counts_dir: str, checkpoint: str) -> RejectCounts:
+    counts = RejectCounts(Layer(spark, f"{counts_dir}/final"), Layer(spark, f"{counts_dir}/open"))
     run_to_end(landing_stream(spark, landing_dir).writeStream.foreachBatch(_count_batch(counts)), checkpoint)
-    return counts.read()
+    return counts
