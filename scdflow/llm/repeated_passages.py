@@ -109,8 +109,8 @@ def without_repeats(docs: DataFrame, window: int = 50, k: int = 12) -> DataFrame
     by 64-bit hashes.
     """
     results = ["n_words", "n_removed", "kept_text"]
-    rows = docs.drop(*results, "row").withColumn("row", F.xxhash64("doc_id", "text"))
-    texts = rows.select("row", "text")
+    rows = docs.drop(*results).withColumn("row__", F.xxhash64("doc_id", "text"))
+    texts = rows.select(F.col("row__").alias("row"), "text")
 
     def edges_of(columns: list, words: Texts) -> tuple:
         text, start, n, node, edge = words.edges(window, k)
@@ -149,18 +149,20 @@ def without_repeats(docs: DataFrame, window: int = 50, k: int = 12) -> DataFrame
     shared = windows.groupBy("passage").agg(F.sum("times").alias("all")).where("all > 1").select("passage")
     single = windows.where("times = 1").join(shared, "passage").select("row", "start", F.lit(1).cast("long").alias("n"))
 
-    marks = repeated.union(single).groupBy("row").agg(F.collect_list("start").alias("_starts"), F.collect_list("n").alias("_counts"))
-    kept = [c for c in rows.columns if c not in ("row", "text")]
+    # equal rows with one id have the same marks: each counts once, before the shuffle already
+    marks = (repeated.union(single).groupBy(F.col("row").alias("row__")).agg(F.collect_set(F.struct("start", "n")).alias("marks__"))
+             .select("row__", F.col("marks__.start").alias("starts__"), F.col("marks__.n").alias("counts__")))
+    kept = [c for c in rows.columns if c not in ("row__", "text")]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [_kept(t, s, n, window) for t, s, n in zip(*(batch.column(c).to_pylist() for c in ("text", "_starts", "_counts")))]
+            out = [_kept(t, s, n, window) for t, s, n in zip(*(batch.column(c).to_pylist() for c in ("text", "starts__", "counts__")))]
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in [*kept, "text"]), *(pa.array(c, k) for c, k in zip(zip(*out), (pa.int64(), pa.int64(), pa.string())))]
                 if out else [*(batch.column(c) for c in [*kept, "text"]), *(pa.array([], k) for k in (pa.int64(), pa.int64(), pa.string()))],
                 names=[*kept, "text", *results])
 
-    marked = rows.join(marks, "row", "left").drop("row")
+    marked = rows.join(marks, "row__", "left").drop("row__")
     schema = rows.select(*kept, "text").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept_text": F.lit("")}).schema
     return marked.mapInArrow(cut, schema)
 

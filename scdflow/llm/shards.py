@@ -116,14 +116,14 @@ def shard_documents(docs: DataFrame, dimensions: list[str], shards: int) -> Data
     columns stay, except ones named `shard` or `slot`. The rows are checkpointed first, as each level reads
     them a few times.
     """
-    axes = [f"axis_{i}" for i in range(len(dimensions))]
-    inputs = docs.drop("shard", "slot", "part", *axes)
+    axes = [f"axis_{i}__" for i in range(len(dimensions))]
+    inputs = docs.drop("shard", "slot")
     placed = (inputs.withColumn("size", F.coalesce("size", F.lit(0)))
               .withColumns({a: coordinate(inputs, d) for a, d in zip(axes, dimensions)}).checkpoint())
     n_rows = placed.count()
     whole = Part(0, shards)
     while len(parts := whole.leaves()) < shards:
-        here = placed.withColumn("part", whole.column({p.first: i for i, p in enumerate(parts)}))
+        here = placed.select("size", *axes).withColumn("part", whole.column({p.first: i for i, p in enumerate(parts)}))
         for part, axis, cut in zip(parts, *_cuts(here, axes, parts)):
             if part.shards > 1:
                 left = part.shards // 2
@@ -135,13 +135,13 @@ def shard_documents(docs: DataFrame, dimensions: list[str], shards: int) -> Data
 
 def with_slots(sharded: DataFrame, stretches: int) -> DataFrame:
     """Number the rows of each shard without gaps, in stretches that tasks count on their own."""
-    parted = sharded.withColumn("stretch", F.pmod(F.xxhash64("doc_id"), F.lit(stretches)))
-    before = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (parted.groupBy("shard", "stretch").agg(F.count("*").alias("n"))
-              .select("shard", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
-    inside = F.row_number().over(Window.partitionBy("shard", "stretch").orderBy("doc_id", "size"))
-    return (parted.withColumn("inside", inside).join(starts, ["shard", "stretch"])
-            .withColumn("slot", F.col("start") + F.col("inside") - 1).drop("stretch", "start", "inside"))
+    parted = sharded.withColumn("stretch__", F.pmod(F.xxhash64("doc_id"), F.lit(stretches)))
+    before = Window.partitionBy("shard").orderBy("stretch__").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (parted.groupBy("shard", "stretch__").agg(F.count("*").alias("n"))
+              .select("shard", "stretch__", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start__")))
+    inside = F.row_number().over(Window.partitionBy("shard", "stretch__").orderBy("doc_id", "size"))
+    return (parted.withColumn("inside__", inside).join(starts, ["shard", "stretch__"])
+            .withColumn("slot", F.col("start__") + F.col("inside__") - 1).drop("stretch__", "start__", "inside__"))
 
 
 def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:

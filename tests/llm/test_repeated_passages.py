@@ -39,3 +39,12 @@ def test_made_up_repeats(spark):
     for window in (3, 8):
         assert _got(docs, window, k=3) == _expected(rows, window)
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_equal_rows_with_one_id(spark):
+    # Made-up text, repeated with one id; before, each row gathered the marks of all others.
+    text = " ".join(f"w{i}" for i in range(300))
+    docs = spark.createDataFrame([(7, text, i) for i in range(5_000)] + [(8, "alone " * 5, 1)], "doc_id long, text string, row int")
+    got = without_repeats(docs, 35).select("doc_id", "row", "n_words", "n_removed").collect()
+    assert len(got) == 5_001 and {r.row for r in got if r.doc_id == 7} == set(range(5_000))
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in got} == {(7, 300, 300), (8, 5, 0)}

@@ -26,6 +26,13 @@ def test_real_documents(spark, tables_root):
     _check(rows, 40, 0.06 * sum(r.size for r in rows) / 40)
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["start", "part", "stretch", "inside", "n", "axis_0"]
+    docs = spark.createDataFrame([(i, 10, *(f"{c}{i}" for c in names)) for i in range(50)], ", ".join(["doc_id long", "size long", *(f"{c} string" for c in names)]))
+    got = shard_documents(docs, ["size", "part"], 4)
+    assert all(r[c] == f"{c}{r.doc_id}" for r in got.collect() for c in names) and got.count() == 50
+
+
 def test_equal_and_odd_rows(spark):
     # Rows are made up: one frequent value, nulls, repeats, and fewer rows than shards.
     rows = [(i, 100, "same" if i % 3 else None, 7) for i in range(3_000)] + [(5, 100, "same", 7), (None, None, None, None)]
