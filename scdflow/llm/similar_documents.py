@@ -6,7 +6,12 @@ bounded number of shingles, so if there are more segments than differences, some
 once as the smaller and once as the larger partner. A tenth more segments than the bound asks for guarantees
 that similar sets share several of them, not just one, which leaves out nearly all chance meetings.
 
-1. Index: each segment of each set becomes one number. Equal sets are one entry from the start.
+Small sets would have segments of a shingle or two, or of none, in which unrelated sets meet. Segments can
+instead be indexed with their one-deletion neighbourhood, the segment without each of its shingles in turn: it
+takes two differences to part such segments, so fewer and larger ones do. Each size band gets the mix of both
+kinds that costs least, counting index entries and the meetings expected of segments that say little.
+
+1. Index: each segment of each set, and each neighbour, becomes one number. A task indexes equal sets once.
 2. Sets that share enough segments join the group of the least set in each shared segment, so one group
    stands for all the segments that it leads, and two similar sets always meet in one.
 3. Each group is compared in cells of bounded size. Parity sketches bound the difference of two sets from
@@ -18,7 +23,7 @@ that similar sets share several of them, not just one, which leaves out nearly a
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,6 +37,10 @@ GROUP_BITS = 10
 SKETCH_BITS = 1024
 FILTER_BITS = 1 << 23
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Shingles that a task compares at once.
+CELL_SHINGLES = 16_000_000
+#: Index entries that one meeting of unrelated sets may cost, and the most segments for which both kinds are weighed.
+MEETING_COST, MOST_WEIGHED = 10_000, 64
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -70,23 +79,48 @@ class Segments:
         """Of two similar sets, the smaller of which lies in the band."""
         return (self.starts[band + 1] - 1) * (100 - self.percent) // self.percent
 
-    def count(self, band: int) -> int:
-        return math.ceil((self.most_differences(band) + 1) / 0.9)
+    def cost(self, band: int, exact: int, near: int) -> float:
+        """Index entries of a set of the band, and the meetings expected of keys that name no shingle."""
+        size, n = self.starts[band], exact + near
+
+        def at_most(k: int, tries: int, chance: float) -> float:
+            return sum(math.comb(tries, i) * chance ** i * (1 - chance) ** (tries - i) for i in range(min(k, tries) + 1))
+
+        weak = (exact * at_most(0, size, 1 / n) + near * at_most(1, size, 1 / n)) / n
+        return n + near * size / n + MEETING_COST * (1 - at_most(self.least(band, exact, near) - 1, n, weak))
+
+    def least(self, band: int, exact: int, near: int) -> int:
+        """Keys that two similar sets have in common at least: a difference parts an exact segment, two part a near one."""
+        spare = exact + 2 * near - self.most_differences(band)
+        return spare if not near else math.ceil(spare / 2)
+
+    @lru_cache
+    def allocation(self, band: int) -> tuple[int, int]:
+        """How many segments of the band are indexed as they are, and how many with their neighbourhoods."""
+        cover = math.ceil((self.most_differences(band) + 1) / 0.9)
+        if cover > MOST_WEIGHED:
+            return cover, 0
+        mixes = [(total - 2 * near, near) for total in range(self.most_differences(band) + 1, cover + 1) for near in range(total // 2 + 1)]
+        return min(mixes, key=lambda mix: self.cost(band, *mix))
 
     def shared(self, band: int) -> int:
-        """Segments that two similar sets have in common at least."""
-        return self.count(band) - self.most_differences(band)
+        return self.least(band, *self.allocation(band))
 
     def of(self, values: np.ndarray) -> np.ndarray:
-        """A number for each segment of the set; its highest bits tell the band it stands for."""
+        """A number for each segment of the set and each neighbour; its highest bits tell the band it stands for."""
         own = int(np.searchsorted(self.starts, len(values), "right")) - 1
         out = []
         for band in {own, max(own - 1, 0)}:
-            n = self.count(band)
-            segment = (mixed(values + np.uint64(band)) % np.uint64(n)).astype(np.int64)
-            sums = np.arange(n, dtype=np.uint64)
-            np.add.at(sums, segment, mixed(values))
-            keys = mixed(mixed(sums) + np.arange(n, dtype=np.uint64)) >> np.uint64(GROUP_BITS)
+            exact, near = self.allocation(band)
+            segment = (mixed(values + np.uint64(band)) % np.uint64(exact + near)).astype(np.int64)
+            place, parts = np.arange(exact + near, dtype=np.uint64), mixed(values)
+            sums = place.copy()
+            np.add.at(sums, segment, parts)
+            if near:  # the first segments are the near ones
+                inside = segment < near
+                sums = np.concatenate([sums, sums[segment[inside]] - parts[inside]])
+                place = np.concatenate([place, place[segment[inside]]])
+            keys = mixed(mixed(sums) + place) >> np.uint64(GROUP_BITS)
             out.append(keys | np.uint64(band << (64 - GROUP_BITS)))
         return np.concatenate(out).view(np.int64)
 
@@ -103,14 +137,20 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Itera
             yield batch.slice(start, rows)
 
 
-def _mapped(names: str, rows: Callable[[int | None, str | None], tuple | None]):
-    """A function for mapInArrow over (id, text) that stacks the columns `rows` returns for each text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            found = [r for i, t in zip(*(c.to_pylist() for c in batch.columns)) if (r := rows(i, t)) is not None]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=names.split())
-    return run
+def index_entries(batches: Iterator[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """From texts: the keys of each different set, with its number. Copies within a task add nothing."""
+    known = set()
+    for batch in small_batches(batches):
+        keys, nodes = [], []
+        for text in batch.column(0).to_pylist():
+            values = shingle_set(text, words)
+            node = set_number(values)
+            if len(values) and node not in known:
+                known.add(node)
+                keys.append(segments(percent).of(values))
+                nodes.append(np.full(len(keys[-1]), node))
+        if keys:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(nodes))], names=["key", "node"])
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +209,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell:
     more. A null or empty text, or one of white space, has no shingles and is similar to nothing. Rows
     with a null `doc_id` get the component of rows with the same words, or null if there are none; repeated
     rows stay, and further columns are ignored.
-    Sets are told apart by 64-bit hashes. `cell` bounds how many sets a task compares at once.
+    Sets are told apart by 64-bit hashes. `cell` bounds how many sets a task compares at once, `CELL_SHINGLES` how much they hold.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
@@ -180,15 +220,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell:
                                               pa.array([set_number(s) if len(s) else None for s in sets], pa.int64())],
                                              names=["doc_id", "n_shingles", "node"])
 
-    def indexed(_, text: str | None) -> tuple | None:
-        values = shingle_set(text, words)
-        if not len(values):
-            return None
-        keys = segments(percent).of(values)
-        return keys, np.full(len(keys), set_number(values))
-
     nodes = texts.mapInArrow(numbered, "doc_id long, n_shingles long, node long").checkpoint()
-    index = texts.mapInArrow(_mapped("key node", indexed), "key long, node long")
+    index = texts.select("text").mapInArrow(lambda batches: index_entries(batches, words, percent), "key long, node long")
     met = (index.repartition("key").sortWithinPartitions("key", "node")
            .mapInArrow(_meetings, "node long, leader long, key long"))
     band = F.shiftrightunsigned("key", 64 - GROUP_BITS).cast("int")
@@ -199,9 +232,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, cell:
     own = Window.partitionBy("node", "band")
     loosest = F.sum("n").over(own.orderBy("n", "leader").rowsBetween(Window.unboundedPreceding, 0))
     members = (counted.withColumns({"all": F.sum("n").over(own), "upto": loosest}).where((F.col("all") >= least) & (2 * F.col("upto") >= least))
-               .select("node", "leader").distinct())
-    sizes = members.groupBy("leader").agg(F.count("*").alias("size")).where("size > 1")
-    groups = members.join(sizes, "leader").checkpoint()
+               .groupBy("node", "leader").agg(F.max("band").alias("band")))
+    # A set has fewer shingles than the band after the next one begins with.
+    most = F.element_at(F.array(*(F.lit(float(n)) for n in bands.starts[2:])), F.least(F.col("band") + 1, F.lit(len(bands.starts) - 2)))
+    sizes = (members.groupBy("leader").agg(F.count("*").alias("sets"), F.sum(most).alias("shingles")).where("sets > 1")
+             .select("leader", F.greatest("sets", F.ceil(F.col("shingles") * cell / CELL_SHINGLES)).alias("size")))
+    groups = members.drop("band").join(sizes, "leader").checkpoint()
 
     chosen = nodes.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     return _with_components(texts, nodes, groups, chosen, words, percent, cell)

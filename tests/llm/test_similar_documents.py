@@ -4,8 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from scdflow.llm.similar_documents import links_within, similar_documents
+from scdflow.llm.similar_documents import GROUP_BITS, index_entries, links_within, segments, similar_documents
 from scdflow.sources import load_table
 
 
@@ -65,3 +66,42 @@ def test_repeated_and_missing_ids(spark):
 def test_links_are_few():
     base = np.arange(1000, dtype=np.uint64)
     assert len(links_within([np.append(base, np.uint64(5000 + i)) for i in range(300)], 80)) == 299
+
+
+def test_similar_sets_share_keys_in_both_kinds_of_segments():
+    chance, kinds = np.random.default_rng(3), set()
+    for percent in (80, 85):
+        bands = segments(percent)
+        for size in [*range(1, 60), 100, 300]:
+            values = chance.integers(0, 1 << 63, 2 * size, np.uint64)
+            small = values[:size]
+            for common in range(size, size // 2, -1):
+                other = np.append(small[:common], values[size:size + chance.integers(0, size)])
+                if 100 * common < percent * (size + len(other) - common):
+                    continue
+                band = int(np.searchsorted(bands.starts, min(size, len(other)), "right")) - 1
+                kinds.add(bands.allocation(band)[1] > 0)
+                of_band = [{k for k in bands.of(s).tolist() if (k % (1 << 64)) >> (64 - GROUP_BITS) == band} for s in (small, other)]
+                assert len(of_band[0] & of_band[1]) >= bands.shared(band) > 0
+    assert kinds == {True, False}
+
+
+def test_small_unrelated_sets_rarely_meet():
+    chance, seen = np.random.default_rng(4), {}
+    sets = [chance.integers(0, 1 << 63, 5 + i % 20, np.uint64) for i in range(4_000)]
+    for i, values in enumerate(sets):
+        for key in segments(80).of(values).tolist():
+            seen.setdefault(key, set()).add(i)
+    assert max(map(len, seen.values())) < 200
+
+
+def test_copies_are_indexed_once():
+    batch = pa.RecordBatch.from_pydict({"text": ["One text of a few words more", "one text of a  few words more"] * 3_000 + ["", None]})
+    entries = sum(b.num_rows for b in index_entries(iter([batch]), 4, 85))
+    assert entries == sum(b.num_rows for b in index_entries(iter([batch.slice(0, 1)]), 4, 85)) > 0
+
+
+def test_large_sets_are_compared_in_more_cells(spark, monkeypatch):
+    rows = [(i, " ".join(f"w{j}" for j in range(200)) + f" end{i}") for i in range(60)]
+    monkeypatch.setattr("scdflow.llm.similar_documents.CELL_SHINGLES", 2_000)
+    assert {c for _, c in _got(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).values()} == {0}
