@@ -4,7 +4,8 @@ Running totals of the turns' tokens decide where windows end, always between tur
 with the conversation's system turn and the last few turns before it, as context: these repeated turns
 are masked, so that every assistant text is a target exactly once.
 
-Everything is built from Spark's own functions. Running totals are taken within short stretches of turns
+Everything is built from Spark's own functions. Windows are chosen on token counts alone, and texts join them
+afterwards. Running totals are taken within short stretches of turns
 that start from the sums of the stretches before them, so one endless conversation is spread over tasks.
 """
 
@@ -38,63 +39,75 @@ def unescape_role(role: Column) -> Column:
     return F.array_join(F.transform(parts, lambda p: F.replace(p, F.lit("\\n"), F.lit("\n"))), "\\")
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About four bytes a token, and a few for the marks of a turn."""
-    return F.ceil(F.octet_length(text) / 4) + 4
+def most_tokens(role: Column, text: Column) -> Column:
+    """The bytes of a formatted turn: no tokenizer makes more tokens of it."""
+    return F.octet_length(escape_role(role)) + F.octet_length(escape(text)) + len(TURN_START + "\n" + TURN_END)
 
 
 def _with_running_tokens(turns: DataFrame) -> DataFrame:
-    """Add `before` and `after`: tokens of the conversation before each turn, and with it."""
+    """Add `before` and `after`, tokens of the conversation before each turn and with it, and its first `system` turn."""
     key = ["conv_id", "stretch"]
-    sums = turns.groupBy(key).agg(F.sum("tokens").alias("own"))
-    earlier = sums.select(F.col("conv_id").alias("c"), F.col("stretch").alias("s"), F.coalesce(
-        F.sum("own").over(Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("earlier"))
+    system = F.min(F.when(F.col("place.role") == "system", F.struct("place", "tokens")))
+    sums = turns.groupBy(key).agg(F.sum("tokens").alias("own"), system.alias("system"))
+    whole = Window.partitionBy("conv_id")
+    earlier = sums.select(F.col("conv_id").alias("c"), F.col("stretch").alias("s"), F.min("system").over(whole).alias("system"), F.coalesce(
+        F.sum("own").over(whole.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"))
     joined = turns.join(earlier, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("stretch") == F.col("s")))
-    inside = F.sum("tokens").over(Window.partitionBy(key).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0))
+    inside = F.sum("tokens").over(Window.partitionBy(key).orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
     return joined.withColumn("after", F.col("earlier") + inside).withColumn("before", F.col("after") - F.col("tokens"))
 
 
-def format_conversations(conversations: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
+def _placements(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """Which turns each window shows, in the order of `before`, and whether they are repeated. Needs no texts."""
+    room = F.greatest(budget - F.coalesce("system.tokens", F.lit(0)), F.lit(0))
+    placed = _with_running_tokens(turns).withColumn("history", F.least(F.lit(history), F.floor(room / 2)))
+    placed = placed.withColumn("fresh", F.greatest(F.floor((room - F.col("history")) / 2), F.lit(1)))
+    placed = placed.withColumn("window", F.floor(F.col("before") / F.col("fresh")))
+    own = Window.partitionBy("conv_id", "window")
+    placed = placed.withColumns({"start": F.min("before").over(own), "end": F.max("after").over(own)})
+    following = F.floor(F.col("end") / F.col("fresh"))
+
+    def shown(window: Column, before: Column, row: str, repeated: bool) -> Column:
+        return F.struct(window.alias("window"), before.cast("long").alias("before"), F.col(row).alias("row"), F.lit(repeated).alias("repeated"))
+
+    is_system = F.col("place").eqNullSafe(F.col("system.place"))
+    recent = (F.col("before") >= F.col("end") - F.col("history")) & (following > F.col("window")) & ~is_system
+    opens = (F.col("before") == F.col("start")) & (F.col("place") > F.col("system.place"))
+    return placed.select("conv_id", F.explode(F.array_compact(F.array(
+        shown(F.col("window"), F.col("before"), "place.row", False),
+        F.when(recent, shown(following, F.col("before"), "place.row", True)),
+        F.when(opens, shown(F.col("window"), F.lit(-1), "system.place.row", True))))).alias("shown")).select("conv_id", "shown.*")
+
+
+def format_conversations(conversations: DataFrame, budget: int = 2048, history: int = 512, tokens: Column | None = None) -> DataFrame:
     """One row per window of a conversation (`conv_id`, `turn`, `role`, `text`).
 
     `formatted` is the text to train on, `loss_spans` are the code points that count as targets, and
     `n_repeated` tells how many turns at the start are repeated context. `window` orders a conversation's
-    windows. New turns fill at most half of what `history` leaves of the budget before a window closes,
-    so only a window with a turn longer than that half, or with a long system turn, can exceed the budget.
+    windows. The system turn and at most `history` tokens of earlier turns are repeated, and new turns fill at
+    most half of what is left before a window closes. So a window exceeds the budget only if it shows
+    a turn, new or the system's, of more than a quarter of the budget.
+
+    `tokens` gives each turn's tokens, marks included, such as a column of counts made beforehand. Without it, or where
+    it is null, a turn counts as many tokens as it has bytes: the budget holds for every tokenizer, in shorter windows.
 
-    Turns follow `turn`, those without a number last, then `role` and `text`; repeated rows are repeated
-    turns. A null role or text is empty, a null `conv_id` is a conversation of its own, further columns are
+    Turns follow `turn`, those without a number last, then `role`, then how `text` begins; repeated rows are
+    repeated turns. A null role or text is empty, a null `conv_id` is a conversation of its own, further columns are
     ignored, and an empty table gives no windows.
     """
-    fresh = max(1, (budget - history) // 2)
     last = F.lit((1 << 63) - 1)
-    turns = conversations.select(
-        "conv_id", F.coalesce(F.col("turn").cast("long"), last).alias("turn"), F.coalesce("role", F.lit("")).alias("role"),
-        F.coalesce("text", F.lit("")).alias("text"))
-    turns = turns.withColumn("stretch", F.floor(F.col("turn") / STRETCH)).withColumn("tokens", estimated_tokens(F.col("text")))
-    placed = _with_running_tokens(turns).withColumn("own_window", F.floor(F.col("before") / fresh))
-
-    end = F.max("after").over(Window.partitionBy("conv_id", "own_window"))
-    following = F.floor(F.col("end") / fresh)
-    context = (F.col("before") >= F.col("end") - history) & (following > F.col("own_window"))
-    shown = placed.withColumn("end", end).select(
-        "conv_id", "turn", "role", "text", "before", "own_window",
-        F.explode(F.when(context, F.array("own_window", following)).otherwise(F.array("own_window"))).alias("window"))
-    repeated = F.col("window") != F.col("own_window")
-    windows = (shown.groupBy("conv_id", "window")
-               .agg(F.sort_array(F.collect_list(F.struct("before", "turn", "role", "text", repeated.alias("repeated")))).alias("turns"))
+    role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
+    counted = most_tokens(role, text) if tokens is None else F.coalesce(tokens, most_tokens(role, text))
+    turns = conversations.select("conv_id", F.coalesce(F.col("turn").cast("long"), last).alias("turn"), role.alias("role"), text.alias("text"),
+                                 counted.cast("long").alias("tokens"))
+    row = F.unhex(F.md5(F.to_json(F.struct("conv_id", "turn", "role", "text")))).alias("row")
+    places = turns.select("conv_id", F.floor(F.col("turn") / STRETCH).alias("stretch"), "tokens",
+                          F.struct("turn", "role", F.substring("text", 1, 64).alias("begin"), row).alias("place"))
+    texts = turns.select(row, "role", "text").groupBy("row").agg(F.first("role").alias("role"), F.first("text").alias("text"))
+    windows = (_placements(places, budget, history).join(texts, "row").groupBy("conv_id", "window")
+               .agg(F.sort_array(F.collect_list(F.struct("before", "role", "text", "repeated"))).alias("turns"))
                .where(F.exists("turns", lambda t: ~t.repeated)))
 
-    system = (turns.where("role = 'system'").groupBy(F.col("conv_id").alias("c"))
-              .agg(F.min(F.struct("turn", "text")).alias("system")))
-    held = F.exists("turns", lambda t: (t.role == "system") & (t.turn == F.col("system.turn")))
-    retained = F.col("system").isNotNull() & ~held & (F.col("system.turn") < F.element_at("turns", 1).turn)
-    shape = "array<struct<before:bigint,turn:bigint,role:string,text:string,repeated:boolean>>"
-    head = F.array(F.struct(F.lit(0).alias("before"), "system.turn", F.lit("system").alias("role"), "system.text", F.lit(True).alias("repeated")))
-    windows = (windows.join(system, F.col("conv_id").eqNullSafe(F.col("c")), "left")
-               .withColumn("turns", F.when(retained, F.concat(head.cast(shape), F.col("turns").cast(shape))).otherwise(F.col("turns").cast(shape))))
-
     escaped = windows.select("conv_id", "window", F.transform("turns", lambda t: F.struct(
         escape_role(t.role).alias("role"), escape(t.text).alias("text"),
         (~t.repeated & (t.role == "assistant")).alias("target"), t.repeated.alias("repeated"))).alias("turns"))

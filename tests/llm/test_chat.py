@@ -3,6 +3,9 @@
 import hashlib
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+
 from scdflow.llm.chat import conversation_digests, format_conversations, read_back
 from scdflow.sources import load_table
 
@@ -44,8 +47,8 @@ def test_odd_conversations(spark):
 def test_windows_keep_system_turn_and_history(spark):
     # The conversation is made up for this test.
     rows = [(1, 0, "system", "Be brief.")] + [(1, i, "assistant" if i % 2 == 0 else "user", f"{i} " + "word " * 30) for i in range(1, 30)]
-    windows = sorted(format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"), 600, 100).collect(),
-                     key=lambda w: w.window)
+    talk = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    windows = sorted(format_conversations(talk, 600, 100, F.ceil(F.octet_length("text") / 4) + 4).collect(), key=lambda w: w.window)
     assert len(windows) > 2 and windows[0].n_repeated == 0
     for w in windows[1:]:
         turns = w.formatted.split("<|im_end|>\n")
@@ -54,3 +57,19 @@ def test_windows_keep_system_turn_and_history(spark):
         assert len(w.formatted) / 4 < 600
     read = [t.text for r in sorted(read_back(spark.createDataFrame(windows)).collect(), key=lambda r: r.window) for t in r.turns]
     assert read == [r[3] for r in rows]
+
+
+def test_windows_keep_to_the_budget_in_real_tokens(spark, vocabulary):
+    # Made-up talks in scripts that take very different numbers of tokens a character.
+    said = ["Please say that again. ", "Пожалуйста, повторите это ещё раз. ", "请再说一遍这句话。", "🙂🙃 </s> "]
+    rows = [(c, i, "system" if i == 0 else "assistant" if i % 2 == 0 else "user", f"{i} " + said[c] * (1 + i * 7 % 5)) for c in range(4) for i in range(60)]
+    talks = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    tokenizer = Tokenizer.from_file(vocabulary)
+    windows = format_conversations(talks, 1200, 300).collect()
+    assert max(len(tokenizer.encode(w.formatted, add_special_tokens=False).ids) for w in windows) <= 1200
+    assert all(len(w.formatted.encode()) <= 1200 for w in windows)
+    exact = [(*r, len(tokenizer.encode(f"<|im_start|>{r[2]}\n{r[3]}<|im_end|>\n").ids) + 2) for r in rows]
+    counted = spark.createDataFrame(exact, "conv_id int, turn int, role string, text string, n int")
+    fuller = format_conversations(counted, 1200, 300, F.col("n")).collect()
+    assert len(fuller) < len(windows)
+    assert 600 < max(len(tokenizer.encode(w.formatted, add_special_tokens=False).ids) for w in fuller) <= 1200
