@@ -164,3 +164,16 @@ def merge_safe(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContex
     rest = rest.select(*hub_cols, *[F.lit(None).cast(feed.schema[c].dataType).alias(c)
                                     for c in extra if c not in hub_cols])
     return merged.unionByName(rest)
+
+
+def close_absent(hub: DataFrame, present: DataFrame, spec: EntitySpec, ctx: RunContext) -> DataFrame:
+    """Close on the run date every open version whose key is not in ``present`` (distinct keys). Rows without a key stay."""
+    keys = present.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(spec.keys)], F.lit(True).alias("_held"))
+    same = reduce(and_, [F.col(k) == F.col(f"_k{i}") for i, k in enumerate(spec.keys)])
+    keyed = reduce(and_, [F.col(k).isNotNull() for k in spec.keys])
+    is_open = F.col("is_current").eqNullSafe("Y") & keyed
+    open_rows = hub.filter(is_open).join(keys, same, "left")
+    gone = F.col("_held").isNull()
+    closed = open_rows.withColumns({"expiry_date": F.when(gone, F.lit(ctx.run_date)).otherwise(F.col("expiry_date")),
+                                    "is_current": F.when(gone, F.lit("N")).otherwise(F.col("is_current"))})
+    return closed.select(*hub.columns).unionByName(hub.filter(~is_open))

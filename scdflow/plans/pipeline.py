@@ -21,11 +21,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from scdflow.functions import file_date
+from scdflow.functions import cleanse, file_date
 from scdflow.operators.ingest import bronze_from_landing
 from scdflow.operators.mart import build_mart
 from scdflow.operators.quality import HubSplit, split_parity, split_safe
-from scdflow.operators.scd2 import merge_parity, merge_safe, open_versions
+from scdflow.operators.scd2 import close_absent, merge_parity, merge_safe, open_versions
 from scdflow.sources.landing_lines import csv_scan, malformed
 from scdflow.sources.layers import Draft, Layer, together
 from scdflow.spec import CUSTOMER, PARITY, SAFE, EntitySpec, MergeOptions, RunContext
@@ -225,12 +225,19 @@ def _distinct_count(split) -> int:
     return int(split.distinct.agg(F.count(F.lit(1))).first()[0])
 
 
-def merge_draft(wh: Warehouse, accepted: DataFrame, spec: EntitySpec, ctx: RunContext, tag: dict, obs: dict) -> Draft:
-    """Write the hub merged with an accepted, key-unique feed; the draft holds the counts of all observed tables."""
+def merge_draft(wh: Warehouse, accepted: DataFrame, spec: EntitySpec, ctx: RunContext, tag: dict, obs: dict,
+                present: DataFrame | None = None) -> Draft:
+    """Write the hub merged with an accepted, key-unique feed; the draft holds the counts of all observed tables.
+
+    With ``present``, open versions of all keys that it lacks close too.
+    """
     closed = ~F.col("is_current").eqNullSafe("Y")
     before = wh.hub.current_manifest() if wh.hub.exists() else None
     hub = wh.hub.read_changing() if before else wh.spark.createDataFrame([], open_versions(accepted, ctx).schema)
-    merged = _observed(merge_safe(hub, accepted, spec, ctx), "accepted", obs)
+    merged = merge_safe(hub, accepted, spec, ctx)
+    if present is not None:
+        merged = close_absent(merged, present, spec, ctx)
+    merged = _observed(merged, "accepted", obs)
     merged = _observed(merged, "closed", obs, F.count_if(closed))
     closed_before = before.get("final_rows", 0) if before else 0
     draft = wh.hub.write_changing(merged, closed, tag)
@@ -241,7 +248,7 @@ def merge_draft(wh: Warehouse, accepted: DataFrame, spec: EntitySpec, ctx: RunCo
 
 
 def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContext,
-                options: MergeOptions, run_key: str | None = None) -> dict:
+                options: MergeOptions, run_key: str | None = None, complete: bool = False) -> dict:
     """Merge one feed into the hub.
 
     Classic rules: the raw feed rows are merged as they are.  Safe rules: the
@@ -249,6 +256,8 @@ def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContex
     as this batch's slice of the reject layer; then it is merged.  Closed
     versions are final: their files stay, and only open rows are read and
     written again.  All three layers change together at the end.
+    A ``complete`` feed (safe rules only) holds every key of its source, in
+    rejected rows too: open versions of keys that it lacks close.
     """
     def body(tag):
         obs: dict = {}
@@ -271,7 +280,8 @@ def merge_stage(wh: Warehouse, feed: DataFrame, spec: EntitySpec, ctx: RunContex
                 slice_name = f"merge/{run_key or ctx.batch_id}"
                 rejects = _observed(split.rejects, "rejected", obs).withColumn(REJECT_SLICE, F.lit(slice_name))
                 drafts.append(wh.reject.write_slice(rejects, REJECT_SLICE, slice_name))
-                drafts.append(merge_draft(wh, split.accepted, spec, ctx, tag, obs))
+                present = drafts[0].read().select(*[cleanse(k).alias(k) for k in spec.keys]).distinct() if complete else None
+                drafts.append(merge_draft(wh, split.accepted, spec, ctx, tag, obs, present))
                 c = drafts[-1].extra["counts"]
                 c["duplicates"] = c["input"] - _distinct_count(split)
         return c
