@@ -67,12 +67,32 @@ def _opened(cols: dict[str, Column], spec: EntitySpec, ctx: RunContext, source:
     return [v.alias(c) for c, v in _opened_values(cols, spec, ctx, source).items()]
 
 
+def _keys_with_change(cur: DataFrame, feed: DataFrame, key: str, tracked: tuple[str, ...], null_safe: bool) -> DataFrame:
+    """Keys of which some current row and some feed row differ, found without pairing them.
+
+    Two rows of the two sides differ in a column when both sides have a value there and not all values of the key are equal.
+    """
+    rows = (cur.select(key, *tracked, F.lit(True).alias("_old"))
+            .unionByName(feed.select(key, *tracked, F.lit(False).alias("_old"))).filter(F.col(key).isNotNull()))
+
+    def differs(c: str) -> Column:
+        counts = F.lit(True) if null_safe else F.col(c).isNotNull()
+        mixed = F.min(c) != F.max(c)
+        if null_safe:
+            mixed = F.coalesce(mixed, F.lit(False)) | (F.bool_or(F.col(c).isNull()) & F.bool_or(F.col(c).isNotNull()))
+        return F.bool_or(F.col("_old") & counts) & F.bool_or(~F.col("_old") & counts) & mixed
+
+    changed = reduce(lambda a, b: a | b, [F.coalesce(differs(c), F.lit(False)) for c in tracked])
+    return rows.groupBy(key).agg(changed.alias("_changed")).filter("_changed").select(key)
+
+
 def merge_parity(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunContext,
                  options: MergeOptions) -> DataFrame:
     """Apply a raw feed to the hub by the classic rules (see module doc).
 
     ``feed`` has the business columns (and ``source_file`` unless the options
-    give a fixed source label).
+    give a fixed source label).  Open rows and feed rows are paired once; each
+    pair gives the closed row and its successor.
     """
     key = spec.key
     tracked = spec.tracked_for(options)
@@ -85,15 +105,14 @@ def merge_parity(hub: DataFrame, feed: DataFrame, spec: EntitySpec, ctx: RunCont
                  options.null_safe))
     label = options.incremental_source_label
     source_new = F.lit(label) if label else F.col("n_source_file")
-    expired = pairs.select(*[F.col(f"o_{c}").alias(c) for c in hub_cols]).withColumns({
-        "expiry_date": F.lit(ctx.run_date), "is_current": F.lit("N")})
-    successors = pairs.select(*_opened({c: F.col(f"n_{c}") for c in spec.columns}, spec, ctx, source_new))
+    expired = {c: F.col(f"o_{c}") for c in hub_cols} | {"expiry_date": F.lit(ctx.run_date), "is_current": F.lit("N")}
+    successor = _opened_values({c: F.col(f"n_{c}") for c in spec.columns}, spec, ctx, source_new)
+    both = pairs.select(F.inline(F.array(*[F.struct(*[v[c].alias(c) for c in hub_cols]) for v in (expired, successor)])))
     source_first = F.lit(label) if label else F.col("source_file")
     first = feed.join(hub.select(key), key, "left_anti").select(
         *_opened({c: F.col(c) for c in spec.columns}, spec, ctx, source_first))
-    changed_keys = pairs.select(F.col(f"o_{key}").alias(key)).distinct()
-    unchanged = cur.join(changed_keys, key, "left_anti")
-    parts = [unchanged, expired, successors, first]
+    unchanged = cur.join(_keys_with_change(cur, feed, key, tracked, options.null_safe), key, "left_anti")
+    parts = [unchanged, both, first]
     if options.keep_history:
         parts.append(hub.filter(~(F.col("is_current") == "Y")))
     return reduce(DataFrame.unionByName, [p.select(*hub_cols) for p in parts])
