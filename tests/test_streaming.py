@@ -11,6 +11,7 @@ import pytest
 from scdflow.plans.pipeline import Warehouse
 from scdflow.sources import workspace
 from scdflow.spec import CUSTOMER
+from scdflow.streaming.dedup import dedup_stream, read_kept
 from scdflow.streaming.ingest import ingest_stream, read_bronze
 from scdflow.streaming.merge import merge_stream
 from scdflow.streaming.reject_counts import reject_count_stream
@@ -65,3 +66,27 @@ def test_merges_and_ingest_go_on_after_a_stop(spark, tmp_path):
     _arrive(landing, 4, [("2", "A", "d", "2024-01-04")])
     ingest_stream(spark, landing, f"{out}/bronze", f"{out}/ingest")
     assert sorted(r.phone for r in read_bronze(spark, f"{out}/bronze").collect()) == list("abcd")
+
+
+def _micro_batches(checkpoint):
+    return len([n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()])
+
+
+def test_files_that_wait_share_a_micro_batch(spark, tmp_path):
+    landing, out = f"{tmp_path}/landing", str(tmp_path)
+    # Rows are made up for this test: one comes every day, and the last file holds a date that is late by then.
+    for i, date in enumerate(["2024-01-01", "2024-01-01", "2024-01-20", "2024-01-01"], 1):
+        _arrive(landing, i, [("1", "A", "x", "2024-01-01"), ("1", "A", "x", "2024-01-01"), ("2", "A", "x", date)])
+    ingest_stream(spark, landing, f"{out}/bronze", f"{out}/c1")
+    dedup_stream(spark, landing, f"{out}/kept", f"{out}/c2")
+    counts = reject_count_stream(spark, landing, f"{out}/counts", f"{out}/c3").read()
+    assert [_micro_batches(f"{out}/{c}") for c in ("c1", "c2", "c3")] == [1, 1, 1]
+    assert read_bronze(spark, f"{out}/bronze").count() == 12
+    assert {r.event_date.isoformat(): r.rows for r in counts.collect()} == {"2024-01-01": 8, "2024-01-20": 1}
+    kept = lambda: Counter((r.customer_id, r.load_date[8:], r.arrived_at.day) for r in read_kept(spark, f"{out}/kept").collect())
+    first = {("1", "01", 1): 1, ("1", "01", 4): 1, ("2", "01", 1): 1, ("2", "20", 3): 1, ("2", "01", 4): 1}
+    assert kept() == first
+    # the state of an earlier micro-batch counts
+    _arrive(landing, 6, [("1", "A", "x", "2024-01-01"), ("2", "A", "x", "2024-01-20")])
+    dedup_stream(spark, landing, f"{out}/kept", f"{out}/c2")
+    assert kept() == first | {("2", "20", 6): 1}
