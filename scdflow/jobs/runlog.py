@@ -31,8 +31,8 @@ def run_duration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _SECS = "(epoch_us(end_time) - epoch_us(start_time)) / 1000000.0"
 RUN_DURATION_STATS_SQL = f"""
-SELECT job_name, status, count(*) AS runs, sum({_SECS}) AS total_seconds,
-       avg({_SECS}) AS avg_seconds, max({_SECS}) AS max_seconds,
+SELECT job_name, status, count(*) AS runs, sum(epoch_us(end_time) - epoch_us(start_time))::DOUBLE / 1e6 AS total_seconds,
+       sum(epoch_us(end_time) - epoch_us(start_time))::DOUBLE / (count(*) * 1e6::DOUBLE) AS avg_seconds, max({_SECS}) AS max_seconds,
        sum(input_count)::BIGINT AS input_rows, sum(accepted_count)::BIGINT AS accepted_rows,
        sum(rejected_count)::BIGINT AS rejected_rows
 FROM (SELECT DISTINCT * FROM job_log) GROUP BY job_name, status

@@ -26,9 +26,11 @@ def reject_alert(log: DataFrame) -> DataFrame:
 
 def run_duration_stats(log: DataFrame) -> DataFrame:
     secs = _seconds("start_time", "end_time")
+    # whole microseconds add up to the same sum in any order
+    total = F.sum(F.unix_micros("end_time") - F.unix_micros("start_time"))
     return log.distinct().groupBy("job_name", "status").agg(
         F.count(F.lit(1)).alias("runs"),
-        F.sum(secs).alias("total_seconds"), F.avg(secs).alias("avg_seconds"),
+        (total / F.lit(1e6)).alias("total_seconds"), (total / (F.count(F.lit(1)) * F.lit(1e6))).alias("avg_seconds"),
         F.max(secs).alias("max_seconds"),
         F.sum("input_count").cast("long").alias("input_rows"),
         F.sum("accepted_count").cast("long").alias("accepted_rows"),
