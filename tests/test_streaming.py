@@ -90,3 +90,18 @@ def test_files_that_wait_share_a_micro_batch(spark, tmp_path):
     _arrive(landing, 6, [("1", "A", "x", "2024-01-01"), ("2", "A", "x", "2024-01-20")])
     dedup_stream(spark, landing, f"{out}/kept", f"{out}/c2")
     assert kept() == first | {("2", "20", 6): 1}
+
+
+def test_merges_take_waiting_files_together(spark, tmp_path):
+    # Made-up files: the second repeats the first one's phone, the third changes it, and one row lacks its name.
+    landing, out = f"{tmp_path}/landing", workspace(spark, "merge")
+    for i, phone in enumerate("aab", 1):
+        _arrive(landing, i, [("1", "A", phone, f"2024-01-0{i}"), (str(i + 1), None, "x", "2024-01-01")])
+    wh = Warehouse(spark, f"{out}/wh")
+    hub = merge_stream(spark, landing, wh, f"{tmp_path}/checkpoint")
+    assert _micro_batches(f"{tmp_path}/checkpoint") == 1 and len(wh.hub.versions()) == 1
+    assert Counter((r.phone, r.is_current, r.effective_date.day) for r in hub.collect()) == {("a", "N", 1): 1, ("b", "Y", 3): 1}
+    audit = sorted((r.batch_id, r.input_count, r.accepted_count, r.rejected_count) for r in wh.audit.read().collect())
+    assert audit == [("RUN_20240101_000000", 2, 1, 1), ("RUN_20240102_000000", 2, 1, 1), ("RUN_20240103_000000", 2, 2, 1)]
+    merge_stream(spark, landing, wh, f"{tmp_path}/new_checkpoint")
+    assert len(wh.hub.versions()) == 1 and wh.audit.read().count() == 3
