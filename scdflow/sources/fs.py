@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
@@ -11,13 +12,39 @@ def _jvm(spark: SparkSession):
     return spark.sparkContext._jvm
 
 
+@lru_cache(maxsize=32)
+def _java(jvm, name: str):
+    """A Java class; finding one by its name takes a call for each step of the name."""
+    found = jvm
+    for step in name.split("."):
+        found = getattr(found, step)
+    return found
+
+
 def _path(spark: SparkSession, path: str):
-    jvm = _jvm(spark)
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    p = _java(_jvm(spark), "org.apache.hadoop.fs.Path")(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs, p
 
 
+# Java answers longer than its buffer of 8 KB come in two packets, of which the second waits some 40 ms for the first one's receipt
+_TEXT_AT_ONCE, _PATHS_AT_ONCE = 2000, 30
+_BETWEEN = "\n\n"
+
+
+def _addresses(spark: SparkSession, paths) -> list[str]:
+    """The text of each path of a Java array, fetched many at a time."""
+    found, pieces = [], _java(_jvm(spark), "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+    for i in range(0, len(paths), _PATHS_AT_ONCE):
+        found += str(pieces.slice(i, i + _PATHS_AT_ONCE).mkString(_BETWEEN)).split(_BETWEEN)
+    return found
+
+
+def _below(spark: SparkSession, fs, paths):
+    """What lies in these folders, as a Java array of paths; a file stands for itself."""
+    return _java(_jvm(spark), "org.apache.hadoop.fs.FileUtil").stat2Paths(fs.listStatus(paths))
+
+
 def full_address(spark: SparkSession, path: str) -> str:
     """The path with its file system, which stays the same wherever it is read."""
     fs, p = _path(spark, path)
@@ -39,7 +66,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _path(spark, path)
     if not fs.exists(p):
         return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+    return sorted(a.rsplit("/", 1)[1] for a in _addresses(spark, _below(spark, fs, p)))
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
@@ -47,13 +74,22 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     fs, root = _path(spark, path)
     if not fs.exists(root):
         return []
-    start = len(str(fs.makeQualified(root).toUri().getPath()).rstrip("/")) + 1
-    found, files = [], fs.listFiles(root, True)
-    while files.hasNext():
-        name = str(files.next().getPath().toUri().getPath())[start:]
-        if not any(step[0] in "_." for step in name.split("/")):
-            found.append(name)
-    return sorted(found)
+    start = len(str(fs.makeQualified(root).toString()).rstrip("/")) + 1
+    level, found = _below(spark, fs, root), None
+    while (names := _addresses(spark, level)) != found:  # one level of folders deeper each time, until only files are left
+        found, level = names, _below(spark, fs, level)
+    return sorted(n for n in (a[start:] for a in found) if not any(step[0] in "_." for step in n.split("/")))
+
+
+def _draft(spark: SparkSession, path: str, text: str):
+    """A small file written in full under another name, which readers skip; returns its path."""
+    fs, draft = _path(spark, f"{path}.draft-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return draft
 
 
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
@@ -63,16 +99,11 @@ def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
     seen empty or half written. A stop in between leaves only the other name, which readers skip.
     """
     fs, p = _path(spark, path)
-    _, draft = _path(spark, f"{path}.draft-{uuid.uuid4().hex}")
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    hadoop = _jvm(spark).org.apache.hadoop.fs
-    context = hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    draft = _draft(spark, path, text)
+    rename = _java(_jvm(spark), "org.apache.hadoop.fs.Options.Rename")
+    context = _java(_jvm(spark), "org.apache.hadoop.fs.FileContext").getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     try:
-        context.rename(draft, p, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+        context.rename(draft, p, spark.sparkContext._gateway.new_array(rename, 0))
     except Exception:
         fs.delete(draft, False)
         if fs.exists(p):
@@ -81,20 +112,34 @@ def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
     return True
 
 
+def create_same(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file of which every writer gives the same text, so that it doesn't matter whose stays.
+
+    It is never seen half written, and costs less than :func:`create_exclusive`.
+    """
+    fs, p = _path(spark, path)
+    draft = _draft(spark, path, text)
+    if not fs.rename(draft, p):
+        fs.delete(draft, False)
+        if not fs.exists(p):
+            raise OSError(f"can't create {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _path(spark, path)
     stream = fs.open(p)
+    written = _java(_jvm(spark), "java.io.StringWriter")()
     try:
-        reader = _jvm(spark).java.io.BufferedReader(
-            _jvm(spark).java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(str(line))
-            line = reader.readLine()
-        return "\n".join(lines)
+        _java(_jvm(spark), "org.apache.commons.io.IOUtils").copy(stream, written, "UTF-8")
     finally:
         stream.close()
+    text, start, pieces = written.getBuffer(), 0, []
+    left = text.codePointCount(0, text.length())
+    while left:
+        end = text.offsetByCodePoints(start, min(left, _TEXT_AT_ONCE))
+        pieces.append(str(text.substring(start, end)))
+        start, left = end, left - min(left, _TEXT_AT_ONCE)
+    return "".join(pieces)
 
 
 _made: set[str] = set()

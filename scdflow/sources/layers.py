@@ -185,7 +185,7 @@ class Layer:
     def _enter_run(self, manifest: dict, version: int) -> None:
         """Note which version a run committed, so that looking it up doesn't read all commits."""
         if "batch_id" in manifest and not fs.exists(self.spark, self._run_entry(manifest)):
-            fs.create_exclusive(self.spark, self._run_entry(manifest), str(version))
+            fs.create_same(self.spark, self._run_entry(manifest), str(version))
 
     def manifests(self) -> list[dict]:
         return [self.manifest(v) for v in self.versions()]

@@ -91,3 +91,21 @@ def test_stage_counts_match_the_layers(spark, small):
     assert (got["name_missing"], got["email_missing"], got["key_only_missing"]) == (
         rejects["NAME_MISSING"], rejects["EMAIL_MISSING"], rejects[None])
     assert got["accepted_rows"] == layers.hub_load(spark, small).count()
+
+
+def test_files_are_listed_and_read_in_few_calls(spark, tmp_path, monkeypatch):
+    from scdflow.sources import fs
+    names = [f"day-{i % 7}/файл {i:04d}.csv" for i in range(300)]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("")
+    text = "é😀x" * 3000
+    (tmp_path / "_long").write_text(text)
+    client, answers = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: answers.append(send(*a, **k)) or answers[-1])
+    assert fs.list_files(spark, str(tmp_path)) == sorted(names)
+    assert fs.list_names(spark, f"{tmp_path}/day-0") == sorted(n.split("/")[1] for n in names if n.startswith("day-0/"))
+    assert fs.read_text(spark, f"{tmp_path}/_long") == text
+    texts = [a for a in answers if isinstance(a, str)]
+    assert len(texts) < 300 and max(len(a.encode()) for a in texts) < 8192
