@@ -113,7 +113,9 @@ def split_safe(bronze: DataFrame, spec: EntitySpec, file_column: str = "source_f
 
     ``within`` names columns that part the rows into feeds of their own."""
     cleansed = cleanse_columns(bronze, spec, True)
-    collapsed = collapse_repeats(cleansed, "_copies").withColumn(
+    # equal rows meet, and so do those that `latest_per_key` compares first: one shuffle serves both
+    first = [c for c in (*within, *spec.keys, spec.order_column, file_column) if c]
+    collapsed = collapse_repeats(cleansed.repartition(*first), "_copies").withColumn(
         "reject_reason", reject_reason(spec, _SAFE_REASONS))
     if persist:
         collapsed = collapsed.persist(StorageLevel.MEMORY_AND_DISK)

@@ -109,3 +109,10 @@ def test_files_are_listed_and_read_in_few_calls(spark, tmp_path, monkeypatch):
     assert fs.read_text(spark, f"{tmp_path}/_long") == text
     texts = [a for a in answers if isinstance(a, str)]
     assert len(texts) < 300 and max(len(a.encode()) for a in texts) < 8192
+
+
+def test_validation_shuffles_whole_rows_twice(spark, small):
+    """Once to collapse repeats and compare rows of one key and file, once to compare the files' rows."""
+    bronze = bronze_from_landing(load_table(spark, small, "customer_landing"), CUSTOMER, RUN)
+    plan = split_safe(bronze, CUSTOMER).accepted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
