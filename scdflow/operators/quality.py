@@ -99,7 +99,9 @@ def split_parity(bronze: DataFrame, spec: EntitySpec) -> HubSplit:
     Blank values trim to '' and count as present; a row lacking only its key
     gets a NULL reason; keys are not made unique.
     """
-    distinct = trim_columns(bronze, spec).dropDuplicates()
+    trimmed = trim_columns(bronze, spec)
+    # few rows repeat, so they are spread first: collapsing them where they are read would hold a whole read split in memory
+    distinct = trimmed.repartition(*trimmed.columns).dropDuplicates()
     bad = rejected(spec)
     accepted = distinct.filter(~bad)
     rejects = distinct.filter(bad).withColumn("reject_reason", reject_reason(spec, _PARITY_REASONS))

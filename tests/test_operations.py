@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scdflow.jobs import layers, operations
 from scdflow.jobs.params import RUN
 from scdflow.operators.mart import build_mart
-from scdflow.operators.quality import split_safe
+from scdflow.operators.quality import split_parity, split_safe
 from scdflow.operators.ingest import bronze_from_landing
 from scdflow.operators.scd2 import merge_safe
 from scdflow.plans.pipeline import Warehouse
@@ -116,3 +116,15 @@ def test_validation_shuffles_whole_rows_twice(spark, small):
     bronze = bronze_from_landing(load_table(spark, small, "customer_landing"), CUSTOMER, RUN)
     plan = split_safe(bronze, CUSTOMER).accepted._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_feed_rows_are_spread_before_repeats_are_collapsed(spark, small):
+    """So that no task holds all distinct rows of what it reads."""
+    landing = load_table(spark, small, "customer_landing")
+    for df in (split_parity(bronze_from_landing(landing, CUSTOMER, RUN), CUSTOMER).distinct,):
+        before_first_shuffle = _plan(df).rsplit("Exchange", 1)[1]
+        assert "Scan parquet" in before_first_shuffle and "Aggregate" not in before_first_shuffle
