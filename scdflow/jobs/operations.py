@@ -91,7 +91,9 @@ def by_file_date(landing: DataFrame) -> DataFrame:
 
 
 def write_batches(bronze: DataFrame, path: str) -> None:
-    (bronze.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the folders of the batches that these rows belong to."""
+    # brought together by batch, else every task would sort all that it reads and write a file for every batch
+    (bronze.hint("rebalance", F.col("batch_id")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
 
 

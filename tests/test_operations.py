@@ -128,3 +128,12 @@ def test_feed_rows_are_spread_before_repeats_are_collapsed(spark, small):
     for df in (split_parity(bronze_from_landing(landing, CUSTOMER, RUN), CUSTOMER).distinct,):
         before_first_shuffle = _plan(df).rsplit("Exchange", 1)[1]
         assert "Scan parquet" in before_first_shuffle and "Aggregate" not in before_first_shuffle
+
+
+def test_a_batch_is_written_as_one_file(spark, tmp_path):
+    # Made-up rows of two batches, which eight tasks read.
+    rows = spark.range(0, 800, 1, 8).select("id", F.concat(F.lit("RUN_"), F.col("id") % 2).alias("batch_id"))
+    operations.write_batches(rows, str(tmp_path / "bronze"))
+    assert Counter(f.parent.name for f in tmp_path.glob("bronze/*/*.parquet")) == {"batch_id=RUN_0": 1, "batch_id=RUN_1": 1}
+    operations.write_batches(rows.filter("id < 10 AND id % 2 = 1"), str(tmp_path / "bronze"))
+    assert Counter(r["batch_id"] for r in spark.read.parquet(str(tmp_path / "bronze")).collect()) == {"RUN_0": 400, "RUN_1": 5}
