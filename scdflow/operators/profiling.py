@@ -44,7 +44,8 @@ def unique_business_key(landing: DataFrame, spec: EntitySpec = CUSTOMER) -> Data
 
 def dedup_rows(landing: DataFrame) -> DataFrame:
     """One row per distinct row with its number of copies."""
-    return landing.groupBy(*landing.columns).agg(F.count(F.lit(1)).alias("copies"))
+    # few rows repeat, so they are spread first: counting them where they are read would hold a whole read split in memory
+    return landing.repartition(*landing.columns).groupBy(*landing.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def late_arrivals(landing: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scdflow.jobs import layers, operations
 from scdflow.jobs.params import RUN
 from scdflow.operators.mart import build_mart
+from scdflow.operators.profiling import dedup_rows
 from scdflow.operators.quality import split_parity, split_safe
 from scdflow.operators.ingest import bronze_from_landing
 from scdflow.operators.scd2 import merge_safe
@@ -125,7 +126,7 @@ def _plan(df):
 def test_feed_rows_are_spread_before_repeats_are_collapsed(spark, small):
     """So that no task holds all distinct rows of what it reads."""
     landing = load_table(spark, small, "customer_landing")
-    for df in (split_parity(bronze_from_landing(landing, CUSTOMER, RUN), CUSTOMER).distinct,):
+    for df in (split_parity(bronze_from_landing(landing, CUSTOMER, RUN), CUSTOMER).distinct, dedup_rows(landing)):
         before_first_shuffle = _plan(df).rsplit("Exchange", 1)[1]
         assert "Scan parquet" in before_first_shuffle and "Aggregate" not in before_first_shuffle
 
