@@ -173,7 +173,8 @@ def invalid_email_report(landing: DataFrame) -> DataFrame:
 
 def duplicate_rows_report(landing: DataFrame, columns=BUSINESS) -> DataFrame:
     """Per file: rows, distinct rows, exact repeats and distinct rows also found in other files."""
-    per_tuple = landing.groupBy("file_name", *columns).agg(F.count(F.lit(1)).alias("n"))
+    # equal tuples of all files meet in one shuffle, which serves the count per file and the window
+    per_tuple = landing.repartition(*columns).groupBy("file_name", *columns).agg(F.count(F.lit(1)).alias("n"))
     # files holding the tuple; a tuple has one row per file here, so the window is bounded by files
     files = F.count(F.lit(1)).over(Window.partitionBy(*columns))
     return (per_tuple.withColumn("_files", files).groupBy("file_name").agg(

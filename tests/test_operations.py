@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scdflow.jobs import layers, operations
 from scdflow.jobs.params import RUN
 from scdflow.operators.mart import build_mart
-from scdflow.operators.profiling import dedup_rows
+from scdflow.operators.profiling import dedup_rows, duplicate_rows_report
 from scdflow.operators.quality import split_parity, split_safe
 from scdflow.operators.ingest import bronze_from_landing
 from scdflow.operators.scd2 import merge_safe
@@ -126,11 +126,17 @@ def _plan(df):
 def test_feed_rows_are_spread_before_repeats_are_collapsed(spark, small):
     """So that no task holds all distinct rows of what it reads."""
     landing = load_table(spark, small, "customer_landing")
-    for df in (split_parity(bronze_from_landing(landing, CUSTOMER, RUN), CUSTOMER).distinct, dedup_rows(landing)):
+    for df in (dedup_rows(landing), split_parity(bronze_from_landing(landing, CUSTOMER, RUN), CUSTOMER).distinct, duplicate_rows_report(landing)):
         before_first_shuffle = _plan(df).rsplit("Exchange", 1)[1]
         assert "Scan parquet" in before_first_shuffle and "Aggregate" not in before_first_shuffle
 
 
+def test_report_of_repeats_shuffles_whole_rows_once(spark, small):
+    """The other shuffle carries counts per file."""
+    report = duplicate_rows_report(load_table(spark, small, "customer_landing"))
+    assert _plan(report).count("Exchange hashpartitioning") == 2
+
+
 def test_a_batch_is_written_as_one_file(spark, tmp_path):
     # Made-up rows of two batches, which eight tasks read.
     rows = spark.range(0, 800, 1, 8).select("id", F.concat(F.lit("RUN_"), F.col("id") % 2).alias("batch_id"))
