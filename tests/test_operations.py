@@ -144,3 +144,14 @@ def test_a_batch_is_written_as_one_file(spark, tmp_path):
     assert Counter(f.parent.name for f in tmp_path.glob("bronze/*/*.parquet")) == {"batch_id=RUN_0": 1, "batch_id=RUN_1": 1}
     operations.write_batches(rows.filter("id < 10 AND id % 2 = 1"), str(tmp_path / "bronze"))
     assert Counter(r["batch_id"] for r in spark.read.parquet(str(tmp_path / "bronze")).collect()) == {"RUN_0": 400, "RUN_1": 5}
+
+
+def test_lost_rows_are_found_where_repeats_were_collapsed(spark, small):
+    """Three shuffles bring equal rows together, one chooses a row per key, and one takes the chosen rows to the others of their file."""
+    bronze = bronze_from_landing(load_table(spark, small, "customer_landing"), CUSTOMER, RUN)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _plan(split_safe(bronze, CUSTOMER).rejects).count("Exchange hashpartitioning") == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
